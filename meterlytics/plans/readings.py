@@ -168,7 +168,7 @@ def meter_quartiles_exact(spark: SparkSession, folder: str) -> DataFrame:
 _NUMBER = r"'^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$'"
 
 
-def _number_sql(c: str) -> str:
+def number_sql(c: str) -> str:
     return (f"CASE WHEN regexp_matches({c}, {_NUMBER}) THEN CAST(regexp_extract({c}, {_NUMBER}, 1) AS DOUBLE) "
             f"WHEN trim({c}) = 'NaN' THEN CAST('NaN' AS DOUBLE) END")
 
@@ -176,10 +176,10 @@ def _number_sql(c: str) -> str:
 CLEAN_READINGS_SQL = f"""
 WITH typed AS (
   SELECT meter_id, date_str, time_str,
-         {_number_sql('active_power')} AS active_power,
-         {_number_sql('reactive_power')} AS reactive_power,
-         {_number_sql('voltage')} AS voltage,
-         {_number_sql('intensity')} AS intensity
+         {number_sql('active_power')} AS active_power,
+         {number_sql('reactive_power')} AS reactive_power,
+         {number_sql('voltage')} AS voltage,
+         {number_sql('intensity')} AS intensity
   FROM meter_readings
   WHERE active_power IS NOT NULL AND active_power <> '?'
 ), survivors AS (
@@ -192,13 +192,13 @@ SELECT * FROM survivors WHERE active_power IS NOT NULL AND NOT isnan(active_powe
 """
 
 # Strict d/M/yyyy HH:mm:ss reading of the date and time text.
-_TS = ("CASE WHEN regexp_matches(date_str || ' ' || time_str, "
+READING_TIME_SQL = ("CASE WHEN regexp_matches(date_str || ' ' || time_str, "
        "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
        "THEN try_strptime(date_str || ' ' || time_str, '%d/%m/%Y %H:%M:%S') END")
 
 FEATURED_READINGS_SQL = f"""
 WITH clean AS ({CLEAN_READINGS_SQL}), timed AS (
-  SELECT *, CAST({_TS} AS TIMESTAMP) AS ts FROM clean
+  SELECT *, CAST({READING_TIME_SQL} AS TIMESTAMP) AS ts FROM clean
 )
 SELECT meter_id, date_str, time_str, active_power, reactive_power, voltage, intensity, ts,
        CAST(hour(ts) AS INTEGER) AS hour,
@@ -219,7 +219,7 @@ def _over_featured(select: str) -> str:
 
 TIMESTAMP_PARSE_FAILURES_SQL = f"""
 WITH clean AS ({CLEAN_READINGS_SQL})
-SELECT meter_id, date_str, time_str, active_power FROM clean WHERE ({_TS}) IS NULL
+SELECT meter_id, date_str, time_str, active_power FROM clean WHERE ({READING_TIME_SQL}) IS NULL
 """
 
 HOURLY_PROFILE_SQL = _over_featured(

@@ -173,14 +173,16 @@ def number_sql(c: str) -> str:
             f"WHEN trim({c}) = 'NaN' THEN CAST('NaN' AS DOUBLE) END")
 
 
-CLEAN_READINGS_SQL = f"""
+def clean_sql(source: str = "meter_readings") -> str:
+    """Clean readings of ``source``, a relation with the raw reading columns."""
+    return f"""
 WITH typed AS (
   SELECT meter_id, date_str, time_str,
          {number_sql('active_power')} AS active_power,
          {number_sql('reactive_power')} AS reactive_power,
          {number_sql('voltage')} AS voltage,
          {number_sql('intensity')} AS intensity
-  FROM meter_readings
+  FROM {source}
   WHERE active_power IS NOT NULL AND active_power <> '?'
 ), survivors AS (
   SELECT * FROM typed
@@ -191,13 +193,18 @@ WITH typed AS (
 SELECT * FROM survivors WHERE active_power IS NOT NULL AND NOT isnan(active_power)
 """
 
+
+CLEAN_READINGS_SQL = clean_sql()
+
 # Strict d/M/yyyy HH:mm:ss reading of the date and time text.
 READING_TIME_SQL = ("CASE WHEN regexp_matches(date_str || ' ' || time_str, "
        "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
        "THEN try_strptime(date_str || ' ' || time_str, '%d/%m/%Y %H:%M:%S') END")
 
-FEATURED_READINGS_SQL = f"""
-WITH clean AS ({CLEAN_READINGS_SQL}), timed AS (
+def featured_sql(source: str = "meter_readings") -> str:
+    """Featured readings of ``source``, a relation with the raw reading columns."""
+    return f"""
+WITH clean AS ({clean_sql(source)}), timed AS (
   SELECT *, CAST({READING_TIME_SQL} AS TIMESTAMP) AS ts FROM clean
 )
 SELECT meter_id, date_str, time_str, active_power, reactive_power, voltage, intensity, ts,
@@ -213,6 +220,9 @@ FROM timed WHERE ts IS NOT NULL
 """
 
 
+FEATURED_READINGS_SQL = featured_sql()
+
+
 def _over_featured(select: str) -> str:
     return f"WITH featured AS ({FEATURED_READINGS_SQL})\n{select}"
 

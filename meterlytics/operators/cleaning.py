@@ -138,8 +138,7 @@ def featured_readings(
     measures = [m for m in measures if m in raw.columns]
     clean = clean_readings(raw, key, target, measures, tie_breakers=tie_breakers)
     featured = add_features(drop_bad_timestamps(with_reading_time(clean, fmt=fmt)))
-    features = list(calendar_columns().keys())
-    return featured.select(*key, *measures, "ts", *features)
+    return featured.select(*key, *measures, "ts", *settings.CALENDAR_COLUMNS)
 
 
 def timestamp_failures(clean: DataFrame, fmt: str = settings.TIMESTAMP_FORMAT) -> DataFrame:

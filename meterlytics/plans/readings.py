@@ -173,11 +173,15 @@ def number_sql(c: str) -> str:
             f"WHEN trim({c}) = 'NaN' THEN CAST('NaN' AS DOUBLE) END")
 
 
-def clean_sql(source: str = "meter_readings") -> str:
-    """Clean readings of ``source``, a relation with the raw reading columns."""
+def clean_sql(source: str = "meter_readings", extra: tuple[str, ...] = ()) -> str:
+    """Clean readings of ``source``, a relation with the raw reading columns.
+
+    ``extra`` columns are carried and join the deduplication key.
+    """
+    carried = "".join(f"{c}, " for c in extra)
     return f"""
 WITH typed AS (
-  SELECT meter_id, date_str, time_str,
+  SELECT {carried}meter_id, date_str, time_str,
          {number_sql('active_power')} AS active_power,
          {number_sql('reactive_power')} AS reactive_power,
          {number_sql('voltage')} AS voltage,
@@ -186,7 +190,7 @@ WITH typed AS (
   WHERE active_power IS NOT NULL AND active_power <> '?'
 ), survivors AS (
   SELECT * FROM typed
-  QUALIFY row_number() OVER (PARTITION BY meter_id, date_str, time_str
+  QUALIFY row_number() OVER (PARTITION BY {carried}meter_id, date_str, time_str
     ORDER BY active_power ASC NULLS LAST, reactive_power ASC NULLS LAST,
              voltage ASC NULLS LAST, intensity ASC NULLS LAST) = 1
 )
@@ -201,13 +205,14 @@ READING_TIME_SQL = ("CASE WHEN regexp_matches(date_str || ' ' || time_str, "
        "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
        "THEN try_strptime(date_str || ' ' || time_str, '%d/%m/%Y %H:%M:%S') END")
 
-def featured_sql(source: str = "meter_readings") -> str:
+def featured_sql(source: str = "meter_readings", extra: tuple[str, ...] = ()) -> str:
     """Featured readings of ``source``, a relation with the raw reading columns."""
+    carried = "".join(f"{c}, " for c in extra)
     return f"""
-WITH clean AS ({clean_sql(source)}), timed AS (
+WITH clean AS ({clean_sql(source, extra)}), timed AS (
   SELECT *, CAST({READING_TIME_SQL} AS TIMESTAMP) AS ts FROM clean
 )
-SELECT meter_id, date_str, time_str, active_power, reactive_power, voltage, intensity, ts,
+SELECT {carried}meter_id, date_str, time_str, active_power, reactive_power, voltage, intensity, ts,
        CAST(hour(ts) AS INTEGER) AS hour,
        CAST(dayofweek(ts) + 1 AS INTEGER) AS day_of_week,
        CAST(month(ts) AS INTEGER) AS month,

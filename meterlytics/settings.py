@@ -48,6 +48,9 @@ MAX_ITER = 100
 REG_PARAM = 0.1
 ELASTIC_NET = 0.5
 
+# Calendar feature columns derived from the reading time, in table order.
+CALENDAR_COLUMNS = ("hour", "day_of_week", "month", "year", "day_of_month", "is_peak", "season")
+
 # Featured table columns, in order.
 FEATURED_COLUMNS = (
     "meter_id", "date_str", "time_str",

@@ -85,19 +85,22 @@ def demand_pipeline(features: Sequence[str] = FEATURES, target: str = TARGET, ma
 
 
 def fit_demand_model(train: DataFrame, features: Sequence[str] = FEATURES, target: str = TARGET,
-                     **params) -> PipelineModel:
+                     persist: bool = True, **params) -> PipelineModel:
     """Fit the pipeline on the training rows; an empty training frame is an error.
 
-    The frame is persisted for the scaler and solver passes and released after.
+    With ``persist`` the frame is kept for the scaler and solver passes and
+    released after; pass False when the caller already persisted it.
     """
     frame = train.select(*features, target)
-    if frame.isEmpty():
-        raise ValueError("the model frame has no rows to train on")
-    frame = frame.persist()
+    if persist:
+        frame = frame.persist()
     try:
+        if frame.isEmpty():
+            raise ValueError("the model frame has no rows to train on")
         return demand_pipeline(features, target, **params).fit(frame)
     finally:
-        frame.unpersist()
+        if persist:
+            frame.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -36,13 +36,21 @@ def split_rows(featured_df: DataFrame) -> DataFrame:
 
 
 def fit_and_store(spark: SparkSession, featured_df: DataFrame, model_path: str):
-    """Fit on the training rows, log both sizes, store the model; returns the model."""
-    rows = split_rows(featured_df)
-    sizes = modeling.split_sizes(rows).first()
-    log.info("model rows %s: %s training, %s test", sizes["model_rows"], sizes["train_rows"], sizes["test_rows"])
-    if sizes["model_rows"] == 0:
-        raise ValueError("the model frame is empty")
-    model = modeling.fit_demand_model(rows.where("is_train"))
+    """Fit on the training rows, log both sizes, store the model; returns the model.
+
+    Only the five features, the target and the split flag are persisted, once,
+    for the size count and the fitting passes.
+    """
+    rows = split_rows(featured_df).select(*settings.FEATURES, settings.TARGET, "is_train").persist()
+    try:
+        sizes = modeling.split_sizes(rows).first()
+        log.info("model rows %s: %s training, %s test",
+                 sizes["model_rows"], sizes["train_rows"], sizes["test_rows"])
+        if sizes["model_rows"] == 0:
+            raise ValueError("the model frame is empty")
+        model = modeling.fit_demand_model(rows.where("is_train"), persist=False)
+    finally:
+        rows.unpersist()
     modeling.save_model(model, model_path)
     return model
 

@@ -26,25 +26,30 @@ BOM = exports.BOM
 
 log = logging.getLogger(__name__)
 
-DEFAULT_BATCHES = 8
-MANIFEST_SCHEMA = "batch int, files bigint, parsed_lines bigint, quarantined_lines bigint"
+DEFAULT_BATCHES = 4
+MANIFEST_SCHEMA = "batch int, batches int"
 STORED_LINES_SCHEMA = ("file_name string, line_no bigint, date_str string, time_str string, active_power string, "
                        "reactive_power string, voltage string, intensity string, sub_metering_1 string, "
                        "sub_metering_2 string, sub_metering_3 string, line string, reason string, "
                        "batch int, kind string")
 
 
-def _completed_batches(spark: SparkSession, manifest: str) -> set[int]:
+def _completed_batches(spark: SparkSession, manifest: str, batches: int) -> set[int]:
+    """Batches recorded in the manifest; a manifest written with another batch count is refused."""
     try:
-        return {r["batch"] for r in spark.read.schema(MANIFEST_SCHEMA).json(manifest).select("batch").collect()}
+        rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest).collect()
     except AnalysisException:
         return set()
+    counts = {r["batches"] for r in rows}
+    if counts - {batches}:
+        raise ValueError(f"{manifest} was written with {sorted(counts)} batches, not {batches}")
+    return {r["batch"] for r in rows}
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, out: str, batches: int = DEFAULT_BATCHES) -> None:
     """Parse ``lines`` into ``out``/lines (kind=parsed|quarantine) batch by batch, resumably."""
     manifest = f"{out}/manifest"
-    done = _completed_batches(spark, manifest)
+    done = _completed_batches(spark, manifest, batches)
     bucket = F.pmod(F.xxhash64(F.col("file_name")), F.lit(batches))
     for k in range(batches):
         if k in done:
@@ -58,11 +63,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str, batches: int =
                            F.when(~ok, F.col("line")).alias("line"), "reason",
                            F.when(ok, F.lit("parsed")).otherwise(F.lit("quarantine")).alias("kind"))
         rows.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/lines/batch={k}")
-        written = spark.read.schema(STORED_LINES_SCHEMA.replace("batch int, ", "")).parquet(f"{out}/lines/batch={k}")
-        stats = written.agg(F.countDistinct("file_name").alias("files"),
-                            F.count_if(F.col("kind") == "parsed").alias("parsed_lines"),
-                            F.count_if(F.col("kind") == "quarantine").alias("quarantined_lines"))
-        stats.select(F.lit(k).alias("batch"), "*").coalesce(1).write.mode("append").json(manifest)
+        spark.createDataFrame([(k, batches)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(manifest)
         log.info("export batch %s ingested", k)
 
 

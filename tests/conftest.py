@@ -24,15 +24,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Each test session keeps job outputs and stream state in its own fresh
+    # folder, so no state from an earlier session is resumed.
+    scratch = tempfile.mkdtemp(prefix="run-tests-")
     builder = (SparkSession.builder.master("local[4]")
                .appName("meterlytics-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "4g"))
+               .config("spark.driver.memory", "4g")
+               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterlytics-tests-"))
     yield session
 
 

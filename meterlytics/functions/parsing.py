@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlytics import settings
 
 # A plain decimal number, optionally signed, with surrounding white space.
 NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
@@ -18,23 +17,35 @@ NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 # of one or two digits, a four-digit year, two-digit hour, minute and second.
 READING_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# Spark datetime pattern of that text.
+TIMESTAMP_PATTERN = "d/M/yyyy HH:mm:ss"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters a plain decimal number may consist of, white space included.
+NUMBER_CHARS = "0123456789.+- \t\n\r\f\u000b"
+
+
 def parse_measure(c: str | Column) -> Column:
     """Read measure text as a double.
 
     A plain decimal number (sign and surrounding white space allowed) gives its
     value and ``NaN`` gives NaN. Anything else - empty text, ``?``, ``n/a``, a
-    decimal comma - gives null instead of failing the query, whatever the
-    session's ANSI setting. A column that is already numeric is cast.
+    decimal comma, exponents, ``Infinity`` - gives null instead of failing the
+    query, whatever the session's ANSI setting. The text is first checked to
+    hold only digits, dots, signs and white space (a character map, cheaper
+    than a regular expression); ``try_cast`` then rejects malformed
+    arrangements such as '1.2.3' or '1 2'. A column that is already numeric is
+    cast.
     """
     c = _col(c)
     text = c.cast("string")
+    plain = F.translate(text, NUMBER_CHARS, "") == F.lit("")
     return (
-        F.when(text.rlike(NUMBER_PATTERN), F.regexp_extract(text, NUMBER_PATTERN, 1).cast("double"))
+        F.when(plain, text.try_cast("double"))
         .when(F.trim(text) == "NaN", F.lit(float("nan")))
     )
 
@@ -42,23 +53,24 @@ def parse_measure(c: str | Column) -> Column:
 def parse_reading_time(
     date_col: str | Column = "date_str",
     time_col: str | Column = "time_str",
-    fmt: str = settings.TIMESTAMP_FORMAT,
-    shape: str | None = READING_TIME_PATTERN,
 ) -> Column:
-    """Parse date text and time text into a wall-clock ``TIMESTAMP_NTZ``.
-
-    The texts are joined by one space and read strictly with ``fmt``; a real
-    calendar date is required. Text of another shape ('3:04:00', '03:04',
-    '24:00:00', two-digit years, ISO dates, '31/2/2022') gives null. The result
-    has no zone, so it does not depend on the session time zone; a wall-clock
-    time inside a daylight-saving gap keeps its written hour.
+    """Parse date text (d/M/yyyy) and time text (HH:mm:ss) into a wall-clock ``TIMESTAMP_NTZ``.
+
+    Strict: day and month of one or two digits, a four-digit year from 0001,
+    two-digit hour 00-23, minute and second 00-59, and a real calendar date.
+    Other text ('3:04:00', '03:04', '24:00:00', two-digit years, ISO dates,
+    '31/2/2022') gives null. The result has no zone, so it does not depend on
+    the session time zone; a wall-clock time inside a daylight-saving gap keeps
+    its written hour. ``to_timestamp_ntz`` fails on bad text under ANSI mode,
+    so it only runs on text that the shape check and ``try_to_timestamp``
+    accept.
     """
-    text = F.concat(_col(date_col).cast("string"), F.lit(" "), _col(time_col).cast("string"))
-    fmt_lit = F.lit(fmt)
-    ok = F.try_to_timestamp(text, fmt_lit).isNotNull()
-    if shape is not None:
-        ok = text.rlike(shape) & ok
-    return F.when(ok, F.to_timestamp_ntz(text, fmt_lit))
+    date = _col(date_col).cast("string")
+    text = F.concat(date, F.lit(" "), _col(time_col).cast("string"))
+    fmt = F.lit(TIMESTAMP_PATTERN)
+    ok = (text.rlike(READING_TIME_PATTERN) & ~date.endswith("/0000")
+          & F.try_to_timestamp(text, fmt).isNotNull())
+    return F.when(ok, F.to_timestamp_ntz(text, fmt))
 
 
 def reading_epoch_seconds(ts: str | Column) -> Column:

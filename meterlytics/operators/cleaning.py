@@ -105,9 +105,9 @@ def clean_readings(
 
 
 def with_reading_time(df: DataFrame, date_col: str = "date_str", time_col: str = "time_str",
-                      fmt: str = settings.TIMESTAMP_FORMAT, out: str = "ts") -> DataFrame:
+                      out: str = "ts") -> DataFrame:
     """Add the strictly parsed wall-clock reading time (null when it fails)."""
-    return df.withColumn(out, parse_reading_time(date_col, time_col, fmt))
+    return df.withColumn(out, parse_reading_time(date_col, time_col))
 
 
 def drop_bad_timestamps(df: DataFrame, ts: str = "ts") -> DataFrame:
@@ -126,7 +126,6 @@ def featured_readings(
     key: Sequence[str] = settings.READING_KEY,
     target: str = settings.TARGET,
     measures: Sequence[str] = settings.MEASURES,
-    fmt: str = settings.TIMESTAMP_FORMAT,
     tie_breakers: Sequence[str] | None = None,
 ) -> DataFrame:
     """The featured table: clean readings with a parsed time and calendar features.
@@ -137,13 +136,13 @@ def featured_readings(
     """
     measures = [m for m in measures if m in raw.columns]
     clean = clean_readings(raw, key, target, measures, tie_breakers=tie_breakers)
-    featured = add_features(drop_bad_timestamps(with_reading_time(clean, fmt=fmt)))
+    featured = add_features(drop_bad_timestamps(with_reading_time(clean)))
     return featured.select(*key, *measures, "ts", *settings.CALENDAR_COLUMNS)
 
 
-def timestamp_failures(clean: DataFrame, fmt: str = settings.TIMESTAMP_FORMAT) -> DataFrame:
+def timestamp_failures(clean: DataFrame) -> DataFrame:
     """Clean rows whose date and time text does not parse (the complement of the featured rows)."""
-    return with_reading_time(clean, fmt=fmt).where(F.col("ts").isNull()).drop("ts")
+    return with_reading_time(clean).where(F.col("ts").isNull()).drop("ts")
 
 
 def validation_report(df: DataFrame, required: Sequence[str] = settings.REQUIRED_COLUMNS) -> DataFrame:

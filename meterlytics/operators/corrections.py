@@ -24,9 +24,9 @@ from meterlytics.operators.cleaning import featured_readings
 FEATURE_NAMES = settings.CALENDAR_COLUMNS
 
 
-def correction_verdicts(corrections: DataFrame, fmt: str = settings.TIMESTAMP_FORMAT) -> DataFrame:
+def correction_verdicts(corrections: DataFrame) -> DataFrame:
     """Corrections with their parsed instant ``ts`` and a ``reason`` when they must be ignored."""
-    ts = parse_reading_time("date_str", "time_str", fmt)
+    ts = parse_reading_time("date_str", "time_str")
     action = F.col("action")
     reason = (F.when(ts.isNull(), F.lit("bad_timestamp"))
               .when(~action.isin("upsert", "delete"), F.lit("unknown_action"))
@@ -34,22 +34,21 @@ def correction_verdicts(corrections: DataFrame, fmt: str = settings.TIMESTAMP_FO
     return corrections.withColumns({"ts": ts, "reason": reason})
 
 
-def ignored_corrections(corrections: DataFrame, fmt: str = settings.TIMESTAMP_FORMAT) -> DataFrame:
+def ignored_corrections(corrections: DataFrame) -> DataFrame:
     """Corrections that are not applied, with the reason."""
-    return correction_verdicts(corrections, fmt).where(F.col("reason").isNotNull()).drop("ts")
+    return correction_verdicts(corrections).where(F.col("reason").isNotNull()).drop("ts")
 
 
-def latest_corrections(corrections: DataFrame, fmt: str = settings.TIMESTAMP_FORMAT) -> DataFrame:
+def latest_corrections(corrections: DataFrame) -> DataFrame:
     """One valid correction per (meter_id, ts): greatest issued_at, ties to the greater corr_id."""
-    valid = correction_verdicts(corrections, fmt).where(F.col("reason").isNull())
+    valid = correction_verdicts(corrections).where(F.col("reason").isNull())
     latest = F.max(F.struct("issued_at", "corr_id", "action", "new_active_power", "date_str", "time_str"))
     return (valid.groupBy("meter_id", "ts").agg(latest.alias("_c"))
             .select("meter_id", "ts", *[F.col("_c")[c].alias(c) for c in
                                         ("corr_id", "action", "new_active_power", "date_str", "time_str")]))
 
 
-def apply_corrections(featured: DataFrame, corrections: DataFrame, target: str = settings.TARGET,
-                      fmt: str = settings.TIMESTAMP_FORMAT) -> DataFrame:
+def apply_corrections(featured: DataFrame, corrections: DataFrame, target: str = settings.TARGET) -> DataFrame:
     """The featured table after its latest corrections, with ``applied``.
 
     'delete' removes every row of that meter and instant; 'upsert' replaces the
@@ -57,7 +56,7 @@ def apply_corrections(featured: DataFrame, corrections: DataFrame, target: str =
     there is none. Applying the result to the same corrections again gives the
     same table.
     """
-    latest = latest_corrections(corrections, fmt).select(
+    latest = latest_corrections(corrections).select(
         "meter_id", "ts", "action", "new_active_power",
         F.col("date_str").alias("_c_date"), F.col("time_str").alias("_c_time"))
     had_flag = "applied" in featured.columns

@@ -35,9 +35,9 @@ def _is_sentinel(target: str, sentinel: str) -> Column:
     return t.isNull() | (t == F.lit(sentinel))
 
 
-def _survivor_outcome(ap: Column, fmt: str) -> Column:
+def _survivor_outcome(ap: Column) -> Column:
     """Outcome of a key's surviving row; the date and time are the key's own columns."""
-    ts = parse_reading_time("date_str", "time_str", fmt)
+    ts = parse_reading_time("date_str", "time_str")
     return (F.when(ap.isNull() | F.isnan(ap), F.lit("missing_target"))
             .when(ts.isNull(), F.lit("bad_timestamp"))
             .otherwise(F.lit("kept")))
@@ -55,7 +55,6 @@ def cleaning_audit(
     target: str = settings.TARGET,
     measures: Sequence[str] = settings.MEASURES,
     sentinel: str = settings.SENTINEL,
-    fmt: str = settings.TIMESTAMP_FORMAT,
 ) -> DataFrame:
     """outcome, rows: the first cleaning rule that removed each raw row, or 'kept'.
 
@@ -75,7 +74,7 @@ def cleaning_audit(
     counted = per_key.select(
         F.col("_n_sentinel").alias("sentinel"),
         (F.col("_n") - F.col("_n_sentinel") - F.when(has_survivor, 1).otherwise(0)).alias("duplicate"),
-        F.when(has_survivor, _survivor_outcome(F.col("_s")[target], fmt)).alias("_outcome"),
+        F.when(has_survivor, _survivor_outcome(F.col("_s")[target])).alias("_outcome"),
     )
     long = counted.select(F.expr(
         "stack(3, 'sentinel', sentinel, 'duplicate', duplicate, _outcome, CAST(IF(_outcome IS NULL, 0, 1) AS BIGINT))"
@@ -91,7 +90,6 @@ def cleaning_audit_by_file(
     target: str = settings.TARGET,
     measures: Sequence[str] = settings.MEASURES,
     sentinel: str = settings.SENTINEL,
-    fmt: str = settings.TIMESTAMP_FORMAT,
     file_col: str = "source_file",
     line_col: str = "line_no",
 ) -> DataFrame:
@@ -110,7 +108,7 @@ def cleaning_audit_by_file(
     order = survivor_order(measures, [file_col, line_col])
     survivors = (typed.where(~F.col("_sentinel")).groupBy(*key).agg(F.min(order).alias("_s"))
                  .select(F.col("_s")[file_col].alias(file_col),
-                         _survivor_outcome(F.col("_s")[target], fmt).alias("outcome")))
+                         _survivor_outcome(F.col("_s")[target]).alias("outcome")))
     survivor_counts = survivors.groupBy(file_col, "outcome").agg(F.count(F.lit(1)).alias("rows"))
     survivor_totals = survivor_counts.groupBy(file_col).agg(F.sum("rows").alias("_survived"))
     rest = (per_file.join(survivor_totals, file_col, "left")
@@ -182,14 +180,13 @@ def duplicate_key_conflicts(
             .select(*key, "rows", "files", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting")))
 
 
-def late_rows_report(raw: DataFrame, late_after_seconds: int = 172_800,
-                     fmt: str = settings.TIMESTAMP_FORMAT) -> DataFrame:
+def late_rows_report(raw: DataFrame, late_after_seconds: int = 172_800) -> DataFrame:
     """Per meter: readings whose time parses, how many were loaded late, and the largest delay.
 
     delay = ingested_at minus the reading time read as UTC, in whole seconds
     rounded down.
     """
-    ts = parse_reading_time("date_str", "time_str", fmt)
+    ts = parse_reading_time("date_str", "time_str")
     timed = raw.select("meter_id", ts.alias("_ts"), "ingested_at").where(F.col("_ts").isNotNull())
     delay = instant_epoch_seconds("ingested_at") - reading_epoch_seconds("_ts")
     return (timed.withColumn("_delay", delay).groupBy("meter_id")

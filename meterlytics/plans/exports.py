@@ -86,7 +86,7 @@ def quarantine(spark: SparkSession, out: str) -> DataFrame:
 def ingest_meter_exports(spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Parse every export file of ``folder`` by its own header; fail when no line is readable."""
     out = job_folder(spark, "export_ingest", folder)
-    ingest_lines(spark, read_table(spark, folder, "export_lines"), out, batches)
+    ingest_lines(spark, read_table(spark, folder, "export_lines", spread=True), out, batches)
     parsed = ingested_rows(spark, out)
     if parsed.isEmpty():
         raise ValueError("no export line could be read")
@@ -94,7 +94,7 @@ def ingest_meter_exports(spark: SparkSession, folder: str, batches: int = DEFAUL
 
 
 def export_schema_report(spark: SparkSession, folder: str) -> DataFrame:
-    classified = exports.classify_lines(read_table(spark, folder, "export_lines"))
+    classified = exports.classify_lines(read_table(spark, folder, "export_lines", spread=True))
     return exports.schema_report(classified)
 
 

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def raw_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "meter_readings")
+    return read_table(spark, folder, "meter_readings", spread=True)
 
 
 def featured(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +202,7 @@ CLEAN_READINGS_SQL = clean_sql()
 
 # Strict d/M/yyyy HH:mm:ss reading of the date and time text.
 READING_TIME_SQL = ("CASE WHEN regexp_matches(date_str || ' ' || time_str, "
-       "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
+       "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$') AND NOT ends_with(date_str, '/0000') "
        "THEN try_strptime(date_str || ' ' || time_str, '%d/%m/%Y %H:%M:%S') END")
 
 def featured_sql(source: str = "meter_readings", extra: tuple[str, ...] = ()) -> str:

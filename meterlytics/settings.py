@@ -18,7 +18,8 @@ REQUIRED_COLUMNS = ("date_str", "time_str", "active_power")
 # Text that marks a missing reading in the exports.
 SENTINEL = "?"
 
-# Date and time texts are read strictly with this Spark datetime pattern.
+# Date and time texts are read strictly in this form (Spark datetime pattern
+# notation); see functions.parsing.parse_reading_time.
 TIMESTAMP_FORMAT = "d/M/yyyy HH:mm:ss"
 
 # Peak hours of the day, inclusive ranges.

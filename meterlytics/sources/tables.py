@@ -47,14 +47,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one meter table from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the session's parallelism over all cores.
+
+    A large table arrives in many files and row groups, one task each, and is
+    returned unchanged. A table stored as a single row group would otherwise
+    run every per-row step (parsing, map-side aggregation) in one task; it is
+    redistributed round-robin, which keeps map-side combining intact (no key
+    is concentrated) and lets filters and column pruning still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one meter table from ``folder``; ``spread`` applies ``spread_small_scan``."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_small_scan(df) if spread else df
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     """Read the smart-meter feed as a batch table with its declared schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "reading_feed"))
+    df = spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "reading_feed"))
+    return spread_small_scan(df) if spread else df
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool = True,

@@ -209,45 +209,70 @@ def group_moments(train: DataFrame, by: Sequence[str], features: Sequence[str] =
     return train.groupBy(*by).agg(*aggs)
 
 
-def solve_elastic_net(n_features: int, moments: pd.Series, reg_param: float, elastic_net: float,
-                      max_sweeps: int = 100_000, tol: float = 1e-13) -> tuple[np.ndarray, float]:
-    """Coordinate descent for one group's standardised elastic net.
-
-    Minimises mean((y - mean(y) - z.b)^2) / 2 + l1 * sum|b| + l2 * sum(b^2) / (2 * sy)
-    with z the features standardised by their population stddev, sy the
-    target's population stddev, l1 = reg_param * elastic_net and
-    l2 = reg_param * (1 - elastic_net). Returns raw-unit weights and the
-    intercept. Constant features get weight 0.
+def _batch_solver():
+    """Build the batch solver as a closure.
+
+    Spark pickles a closure's code by value, so Python workers running
+    ``fit_group_models`` need numpy and pandas but not this package.
     """
-    p = n_features
-    sd = np.array([np.sqrt(max(moments[f"v{i}"], 0.0)) for i in range(p)])
-    mx = np.array([moments[f"m{i}"] for i in range(p)])
-    my = float(moments["my"])
-    sy = float(np.sqrt(max(moments["vy"], 0.0)))
-    active = sd > 0
-    b = np.zeros(p)
-    if sy > 0 and active.any():
-        corr = np.eye(p)
+
+    def solve_elastic_net_batch(n_features: int, moments: pd.DataFrame, reg_param: float, elastic_net: float,
+                                max_sweeps: int = 10_000, tol: float = 1e-12) -> tuple[np.ndarray, np.ndarray]:
+        """Coordinate descent for many groups' standardised elastic nets at once.
+
+        Minimises mean((y - mean(y) - z.b)^2) / 2 + l1 * sum|b| + l2 * sum(b^2) / (2 * sy)
+        with z the features standardised by their population stddev, sy the
+        target's population stddev, l1 = reg_param * elastic_net and
+        l2 = reg_param * (1 - elastic_net). ``moments`` has one row per group with
+        the columns of ``group_moments``. Every sweep updates all groups together
+        with numpy. Returns raw-unit weights (groups x features) and intercepts;
+        constant features, and every feature of a constant target, get weight 0.
+        """
+        p = n_features
+        m = len(moments)
+        var = np.column_stack([moments[f"v{i}"].to_numpy(dtype=float) for i in range(p)]) if m else np.zeros((0, p))
+        sd = np.sqrt(np.clip(var, 0.0, None))
+        mx = np.column_stack([moments[f"m{i}"].to_numpy(dtype=float) for i in range(p)]) if m else np.zeros((0, p))
+        my = moments["my"].to_numpy(dtype=float) if m else np.zeros(0)
+        sy = np.sqrt(np.clip(moments["vy"].to_numpy(dtype=float), 0.0, None)) if m else np.zeros(0)
+        active = sd > 0
+        safe_sd = np.where(active, sd, 1.0)
+        corr = np.tile(np.eye(p), (m, 1, 1))
         for i in range(p):
             for j in range(i + 1, p):
-                if active[i] and active[j]:
-                    corr[i, j] = corr[j, i] = moments[f"c{i}_{j}"] / (sd[i] * sd[j])
-        r = np.array([moments[f"cy{i}"] / sd[i] if active[i] else 0.0 for i in range(p)])
+                c = moments[f"c{i}_{j}"].to_numpy(dtype=float) / (safe_sd[:, i] * safe_sd[:, j])
+                c = np.where(active[:, i] & active[:, j], c, 0.0)
+                corr[:, i, j] = corr[:, j, i] = c
+        r = np.column_stack([moments[f"cy{i}"].to_numpy(dtype=float) for i in range(p)]) / safe_sd if m else var
+        r = np.where(active, r, 0.0)
+        fit = active & (sy > 0)[:, None]
         l1 = reg_param * elastic_net
-        denom = 1.0 + reg_param * (1.0 - elastic_net) / sy
-        for _ in range(max_sweeps):
+        denom = 1.0 + reg_param * (1.0 - elastic_net) / np.where(sy > 0, sy, 1.0)
+        b = np.zeros((m, p))
+        for _ in range(max_sweeps if m else 0):
             change = 0.0
             for j in range(p):
-                if not active[j]:
-                    continue
-                g = r[j] - (corr[j] @ b - b[j])
-                new = np.sign(g) * max(abs(g) - l1, 0.0) / denom
-                change = max(change, abs(new - b[j]))
-                b[j] = new
+                g = r[:, j] - np.einsum("gk,gk->g", corr[:, j, :], b) + b[:, j]
+                new = np.sign(g) * np.maximum(np.abs(g) - l1, 0.0) / denom
+                new = np.where(fit[:, j], new, 0.0)
+                change = max(change, float(np.max(np.abs(new - b[:, j]), initial=0.0)))
+                b[:, j] = new
             if change < tol:
                 break
-    w = np.where(active, b / np.where(active, sd, 1.0), 0.0)
-    return w, float(my - np.dot(w, mx))
+        w = np.where(active, b / safe_sd, 0.0)
+        return w, my - np.sum(w * mx, axis=1)
+
+    return solve_elastic_net_batch
+
+
+solve_elastic_net_batch = _batch_solver()
+
+
+def solve_elastic_net(n_features: int, moments: pd.Series, reg_param: float, elastic_net: float,
+                      max_sweeps: int = 10_000, tol: float = 1e-12) -> tuple[np.ndarray, float]:
+    """``solve_elastic_net_batch`` for a single group's moments."""
+    w, b0 = solve_elastic_net_batch(n_features, pd.DataFrame([moments]), reg_param, elastic_net, max_sweeps, tol)
+    return w[0], float(b0[0])
 
 
 def fit_group_models(train: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES,
@@ -263,14 +288,15 @@ def fit_group_models(train: DataFrame, by: Sequence[str], features: Sequence[str
     schema = T.StructType([*[moments.schema[c] for c in by],
                            T.StructField("feature", T.StringType()), T.StructField("weight", T.DoubleType())])
 
+    names = [*f, "intercept"]
+
     def solve(batches):
         for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                w, b0 = solve_elastic_net(len(f), row, reg_param, elastic_net)
-                keys = [row[c] for c in by]
-                out.extend([*keys, name, float(v)] for name, v in zip(f, w))
-                out.append([*keys, "intercept", b0])
-            yield pd.DataFrame(out, columns=[*by, "feature", "weight"])
+            w, b0 = solve_elastic_net_batch(len(f), pdf, reg_param, elastic_net)
+            weights = np.column_stack([w, b0]) if len(pdf) else np.zeros((0, len(names)))
+            out = pdf[by].loc[pdf.index.repeat(len(names))].reset_index(drop=True)
+            out["feature"] = names * len(pdf)
+            out["weight"] = weights.reshape(-1)
+            yield out
 
     return moments.mapInPandas(solve, schema)

@@ -148,3 +148,23 @@ def test_empty_model_frame_fails(spark, sf001):
     empty = R.featured(spark, sf001).limit(0)
     with pytest.raises(ValueError):
         modeling.fit_demand_model(modeling.model_frame(empty))
+
+
+def test_group_models_edge_cases(spark):
+    # Made-up model rows: meter 1 has a constant target, meter 2 a constant year,
+    # meter 3 a single training row.
+    rows = []
+    for h in range(24):
+        rows.append((1, h, 1 + h % 7, 1 + h % 12, 2020 + h % 3, int(7 <= h <= 10), 1.5))
+        rows.append((2, h, 1 + h % 7, 1 + h % 12, 2021, int(18 <= h <= 22), 0.5 + 0.1 * h))
+    rows.append((3, 5, 1, 1, 2020, 0, 2.0))
+    df = spark.createDataFrame(rows, "meter_id long, hour int, day_of_week int, month int, year int, "
+                                     "is_peak int, active_power double")
+    got = {(r.meter_id, r.feature): r.weight for r in modeling.fit_group_models(df, ["meter_id"]).collect()}
+    assert {m for m, _ in got} == {1, 2}
+    assert all(got[(1, f)] == 0.0 for f in FEATS) and math.isclose(got[(1, "intercept")], 1.5)
+    assert got[(2, "year")] == 0.0
+    exact = exact_weights(pd.DataFrame([r for r in rows if r[0] == 2],
+                                       columns=["meter_id", *FEATS, "active_power"]))
+    for f in FEATS:
+        assert close(got[(2, f)], exact[f], rel=1e-6, abs_=1e-6)

@@ -100,13 +100,29 @@ def exact_quartiles(featured: DataFrame, by: Sequence[str] = ("meter_id",), valu
     )
 
 
-def histogram_bounds(featured: DataFrame, value: str = TARGET, bins: int = 50) -> DataFrame:
-    """One row: lo, hi and bin width w = (hi - lo) / bins over all rows."""
-    return featured.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")).withColumn(
+def value_counts(featured: DataFrame, by: Sequence[str] = (), value: str = TARGET) -> DataFrame:
+    """(by..., value, _n): rows per distinct value, a hash aggregation combined map-side.
+
+    Readings have a fixed resolution, so this is far smaller than the rows;
+    histograms take their bounds and their bins from this one relation
+    instead of reading the readings twice.
+    """
+    return featured.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def histogram_bounds(counts: DataFrame, value: str = TARGET, bins: int = 50) -> DataFrame:
+    """One row: lo, hi and bin width w = (hi - lo) / bins.
+
+    The bounds read the count column on purpose: the value-count relation then
+    stays shared with the binning side, and Spark reuses its shuffle instead of
+    deriving the readings a second time.
+    """
+    present = F.when(F.col("_n") > 0, F.col(value))
+    return counts.agg(F.min(present).alias("_lo"), F.max(present).alias("_hi")).withColumn(
         "_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
 
 
-def with_bin(featured: DataFrame, value: str = TARGET, bins: int = 50) -> DataFrame:
+def with_bin(counts: DataFrame, value: str = TARGET, bins: int = 50) -> DataFrame:
     """Add ``bin`` (1..bins) of equal-width bins between the overall min and max.
 
     bin = floor((x - lo) / w) + 1, the maximum in the last bin, and every row
@@ -114,18 +130,18 @@ def with_bin(featured: DataFrame, value: str = TARGET, bins: int = 50) -> DataFr
     to every row by broadcast: its size is fixed at one row. Also adds the
     bounds as _lo, _hi and _w.
     """
-    bounds = F.broadcast(histogram_bounds(featured, value, bins))
+    bounds = F.broadcast(histogram_bounds(counts, value, bins))
     x = F.col(value)
     raw_bin = F.floor((x - F.col("_lo")) / F.col("_w")) + F.lit(1)
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
-    return featured.crossJoin(bounds).withColumn("bin", b.cast("int"))
+    return counts.crossJoin(bounds).withColumn("bin", b.cast("int"))
 
 
 def value_histogram(featured: DataFrame, value: str = TARGET, bins: int = 50) -> DataFrame:
     """bin, lower, upper, readings for each non-empty bin; counts sum to the row count."""
-    binned = with_bin(featured.select(value), value, bins)
+    binned = with_bin(value_counts(featured, (), value), value, bins)
     out = binned.groupBy("bin").agg(
-        F.count(F.lit(1)).alias("readings"), F.first("_lo").alias("_lo"), F.first("_w").alias("_w"))
+        F.sum("_n").alias("readings"), F.first("_lo").alias("_lo"), F.first("_w").alias("_w"))
     return out.select(
         "bin",
         (F.col("_lo") + (F.col("bin") - F.lit(1)).cast("double") * F.col("_w")).alias("lower"),
@@ -136,5 +152,5 @@ def value_histogram(featured: DataFrame, value: str = TARGET, bins: int = 50) ->
 
 def season_histograms(featured: DataFrame, value: str = TARGET, bins: int = 50) -> DataFrame:
     """season, bin, readings on the common bins of the whole table."""
-    binned = with_bin(featured.select("season", value), value, bins)
-    return binned.groupBy("season", "bin").agg(F.count(F.lit(1)).alias("readings"))
+    binned = with_bin(value_counts(featured, ["season"], value), value, bins)
+    return binned.groupBy("season", "bin").agg(F.sum("_n").alias("readings"))

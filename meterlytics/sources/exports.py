@@ -47,8 +47,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: has_header, header text, header fields, has_bom and a CR flag of line 1."""
-    first = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_first"))
+    """One row per file: has_header, header text, header fields and has_bom, from line 1.
+
+    Only line-1 rows are read (the filter reaches the scan); copies of a line
+    are identical, so any one is taken.
+    """
+    first = (lines.where(F.col("line_no") == 1).groupBy("file_name")
+             .agg(F.first("line").alias("_first")))
     cleaned = _strip_cr(_strip_bom(F.col("_first")))
     starts = "^(" + "|".join(HEADER_START_NAMES) + ")"
     has_header = cleaned.rlike(starts)
@@ -69,7 +74,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     (null for a readable data line, else 'blank', 'comment' or 'field_count').
     """
     unique = distinct_lines(lines)
-    headers = file_headers(unique)
+    headers = file_headers(lines)
     joined = unique.join(headers, "file_name", "left")
     text = _strip_cr(F.col("line"))
     fields = F.split(text, ";", -1)

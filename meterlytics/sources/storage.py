@@ -14,6 +14,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from meterlytics import __version__
+
 PACKAGE_FOLDER = "meterlytics"
 
 
@@ -38,5 +40,9 @@ def dataset_tag(folder: str) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, data_folder: str) -> str:
-    """Folder for one job's outputs over one input folder."""
-    return posixpath.join(storage_root(spark), PACKAGE_FOLDER, job, dataset_tag(data_folder))
+    """Folder for one job's outputs over one input folder.
+
+    The package version is part of the path: stream checkpoints, merge
+    manifests and stored models written by another version are never resumed.
+    """
+    return posixpath.join(storage_root(spark), PACKAGE_FOLDER, __version__, job, dataset_tag(data_folder))

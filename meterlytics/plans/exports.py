@@ -1,11 +1,12 @@
 """Ingestion of raw export files, their schema report, and featured readings from them.
 
-Ingestion runs in batches of files (a seeded hash of the file name) and records
-each finished batch in a manifest. A batch writes its parsed and quarantined
-lines in one job, partitioned by kind, replacing any partial output of an
-interrupted attempt; a rerun skips batches already in the manifest. So a stop
-loses no file and a restart repeats none. Each batch scans the line table with
-its hash filter, so the batch count trades restart granularity against scans.
+Ingestion splits the files into hash batches of the file name and records each
+finished batch in a manifest. A job writes the parsed and quarantined lines of
+its batches partitioned by batch and kind, replacing only those partitions, so
+the output of an interrupted attempt is simply rewritten; a rerun skips
+batches already in the manifest. A stop therefore loses no file and a restart
+repeats none. By default all pending batches go through one job (one scan of
+the line table); ``batches_per_job`` trades scans for finer restart points.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ BOM = exports.BOM
 
 log = logging.getLogger(__name__)
 
-DEFAULT_BATCHES = 4
+DEFAULT_BATCHES = 16
 MANIFEST_SCHEMA = "batch int, batches int"
 STORED_LINES_SCHEMA = ("file_name string, line_no bigint, date_str string, time_str string, active_power string, "
                        "reactive_power string, voltage string, intensity string, sub_metering_1 string, "
@@ -46,25 +47,40 @@ def _completed_batches(spark: SparkSession, manifest: str, batches: int) -> set[
     return {r["batch"] for r in rows}
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, out: str, batches: int = DEFAULT_BATCHES) -> None:
-    """Parse ``lines`` into ``out``/lines (kind=parsed|quarantine) batch by batch, resumably."""
+def ingest_lines(spark: SparkSession, lines: DataFrame, out: str, batches: int = DEFAULT_BATCHES,
+                 batches_per_job: int | None = None) -> None:
+    """Parse ``lines`` into ``out``/lines (batch=k/kind=parsed|quarantine), resumably.
+
+    Files fall into ``batches`` hash batches. Pending batches are parsed
+    ``batches_per_job`` at a time (all in one job, one scan, by default); each
+    job replaces only its own batch partitions and then records its batches
+    in the manifest, so a stopped job is redone whole and finished ones are
+    skipped.
+    """
     manifest = f"{out}/manifest"
     done = _completed_batches(spark, manifest, batches)
-    bucket = F.pmod(F.xxhash64(F.col("file_name")), F.lit(batches))
-    for k in range(batches):
-        if k in done:
-            log.info("export batch %s already ingested", k)
-            continue
-        classified = exports.classify_lines(lines.where(bucket == k))
+    pending = [k for k in range(batches) if k not in done]
+    if done:
+        log.info("export batches already ingested: %s", sorted(done))
+    step = batches_per_job or max(len(pending), 1)
+    bucket = F.pmod(F.xxhash64(F.col("file_name")), F.lit(batches)).cast("int")
+    for i in range(0, len(pending), step):
+        group = pending[i:i + step]
+        part = lines.withColumn("batch", bucket)
+        if len(group) < batches:
+            part = part.where(F.col("batch").isin(*group))
+        classified = exports.classify_lines(part.drop("batch")).withColumn("batch", bucket)
         data = classified.where(F.col("role") == "data")
         ok = F.col("reason").isNull()
         fields = [F.when(ok, c).alias(n) for n, c in exports.field_columns().items()]
         rows = data.select("file_name", "line_no", *fields,
-                           F.when(~ok, F.col("line")).alias("line"), "reason",
+                           F.when(~ok, F.col("line")).alias("line"), "reason", "batch",
                            F.when(ok, F.lit("parsed")).otherwise(F.lit("quarantine")).alias("kind"))
-        rows.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/lines/batch={k}")
-        spark.createDataFrame([(k, batches)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(manifest)
-        log.info("export batch %s ingested", k)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "kind").parquet(f"{out}/lines"))
+        spark.createDataFrame([(k, batches) for k in group], MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "append").json(manifest)
+        log.info("export batches %s ingested", group)
 
 
 def _stored_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -83,10 +99,11 @@ def quarantine(spark: SparkSession, out: str) -> DataFrame:
             .select("file_name", "line_no", "line", "reason"))
 
 
-def ingest_meter_exports(spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def ingest_meter_exports(spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES,
+                         batches_per_job: int | None = None) -> DataFrame:
     """Parse every export file of ``folder`` by its own header; fail when no line is readable."""
     out = job_folder(spark, "export_ingest", folder)
-    ingest_lines(spark, read_table(spark, folder, "export_lines", spread=True), out, batches)
+    ingest_lines(spark, read_table(spark, folder, "export_lines", spread=True), out, batches, batches_per_job)
     parsed = ingested_rows(spark, out)
     if parsed.isEmpty():
         raise ValueError("no export line could be read")

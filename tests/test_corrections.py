@@ -68,3 +68,27 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(C.utc_day("t")).first()[0] == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_upsert_resumes_after_a_stop(spark, sf0001, tmp_path, monkeypatch):
+    raw = R.raw_readings(spark, sf0001)
+    full = str(tmp_path / "full")
+    P.merge_batches(spark, raw, full)
+    out = str(tmp_path / "stopped")
+    real = C.featured_by_batch
+    calls = {"n": 0}
+
+    def stopping(df, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped")
+        return real(df, *args, **kwargs)
+
+    monkeypatch.setattr(P.C, "featured_by_batch", stopping)
+    with pytest.raises(RuntimeError):
+        P.merge_batches(spark, raw, out, days_per_job=400)
+    monkeypatch.undo()
+    assert len(P._merged_batches(spark, f"{out}/manifest")) == 400
+    P.merge_batches(spark, raw, out, days_per_job=400)
+    resumed, expected = P.current_table(spark, out), P.current_table(spark, full)
+    assert resumed.exceptAll(expected).count() == 0 and expected.exceptAll(resumed).count() == 0

@@ -42,6 +42,35 @@ def test_quarantine_reasons_and_resume(spark, sf001):
     assert X.ingested_rows(spark, out).count() == before
 
 
+def test_ingest_resumes_after_a_stop(spark, sf001, tmp_path, monkeypatch):
+    lines = spark.read.parquet(os.path.join(sf001, "export_lines.parquet"))
+    out = str(tmp_path / "ingest")
+    full = str(tmp_path / "full")
+    X.ingest_lines(spark, lines, full, batches=6)
+    # Stop the run in its second job of two batches.
+    real = parse.classify_lines
+    calls = {"n": 0}
+
+    def stopping(df):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped")
+        return real(df)
+
+    monkeypatch.setattr(X.exports, "classify_lines", stopping)
+    with pytest.raises(RuntimeError):
+        X.ingest_lines(spark, lines, out, batches=6, batches_per_job=2)
+    monkeypatch.undo()
+    assert len(X._completed_batches(spark, f"{out}/manifest", 6)) == 2
+    X.ingest_lines(spark, lines, out, batches=6, batches_per_job=2)
+    resumed = X.ingested_rows(spark, out)
+    expected = X.ingested_rows(spark, full)
+    assert resumed.count() == expected.count()
+    assert resumed.exceptAll(expected).count() == 0
+    with pytest.raises(ValueError):
+        X.ingest_lines(spark, lines, out, batches=5)
+
+
 def test_meter_from_file_name(spark):
     df = spark.createDataFrame([("c00/m100000000356_202308_00000.txt",), ("m42_x.txt",), ("c1/x42_y.txt",)], "f string")
     got = [r[0] for r in df.select(parse.meter_from_file_name("f")).collect()]

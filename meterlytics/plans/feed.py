@@ -87,6 +87,12 @@ def stream_headline_stats(spark: SparkSession, folder: str) -> DataFrame:
     return current
 
 
+def stream_dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """All five consumption profiles and the overall mean, kept current in one streaming aggregation."""
+    stream = profiles.dashboard_bundle(S.featured_messages(S.dedup_messages(_stream(spark, folder))))
+    return _aggregated(spark, "stream_dashboard_bundle", folder, stream, ["profile", "group_key"])
+
+
 def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     stream = S.late_arrivals(S.dedup_messages(_stream(spark, folder)))
     return _aggregated(spark, "stream_late_arrivals", folder, stream, ["meter_id"])
@@ -153,7 +159,7 @@ SELECT meter_id, count(*) AS messages,
 FROM ({_DEDUP_SQL}) GROUP BY meter_id
 """
 
-FEED_DASHBOARD_BUNDLE_SQL = f"""
+FEED_DASHBOARD_BUNDLE_SQL = STREAM_DASHBOARD_BUNDLE_SQL = f"""
 WITH featured AS ({_FEATURED_FEED_SQL})
 SELECT 'hour' AS profile, CAST(hour AS VARCHAR) AS group_key, avg(active_power) AS avg_power, count(*) AS readings FROM featured GROUP BY hour
 UNION ALL SELECT 'day_of_week', CAST(day_of_week AS VARCHAR), avg(active_power), count(*) FROM featured GROUP BY day_of_week

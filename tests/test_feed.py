@@ -19,6 +19,7 @@ CASES = [
     ("headline", P.stream_headline_stats, P.STREAM_HEADLINE_STATS_SQL, False),
     ("late", P.stream_late_arrivals, P.STREAM_LATE_ARRIVALS_SQL, False),
     ("dashboard", P.feed_dashboard_bundle, P.FEED_DASHBOARD_BUNDLE_SQL, False),
+    ("stream_dashboard", P.stream_dashboard_bundle, P.STREAM_DASHBOARD_BUNDLE_SQL, False),
 ]
 
 

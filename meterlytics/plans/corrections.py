@@ -1,7 +1,7 @@
 """Corrections to single readings, and daily batches merged into the featured table.
 
-Corrections: the stored featured table plus the latest valid correction per
-meter and instant gives the corrected table, which is written next to a
+Corrections: the featured readings plus the latest valid correction per
+meter and instant give the corrected table, which is stored next to a
 quarantine of the ignored corrections (with their reason).
 
 Daily batches: newly loaded readings are grouped by the UTC day they were
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterlytics.operators import corrections as C
 from meterlytics.operators import profiles
-from meterlytics.plans.readings import build_featured_readings, featured_sql, raw_readings, READING_TIME_SQL
+from meterlytics.plans.readings import READING_TIME_SQL, featured, featured_sql, raw_readings
 from meterlytics.sources.storage import job_folder
 from meterlytics.sources.tables import read_table
 
@@ -31,8 +31,8 @@ log = logging.getLogger(__name__)
 
 
 def apply_reading_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the latest correction per reading to the stored featured table and store the result."""
-    base = build_featured_readings(spark, folder)
+    """Apply the latest correction per reading to the featured readings and store the corrected table."""
+    base = featured(spark, folder)
     corrections = read_table(spark, folder, "reading_corrections")
     out = job_folder(spark, "reading_corrections", folder)
     C.ignored_corrections(corrections).write.mode("overwrite").parquet(f"{out}/ignored")
@@ -42,8 +42,7 @@ def apply_reading_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def corrected_profile_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hour-of-day profile after corrections, with the number of corrected rows per hour."""
-    corrected = C.apply_corrections(build_featured_readings(spark, folder),
-                                    read_table(spark, folder, "reading_corrections"))
+    corrected = C.apply_corrections(featured(spark, folder), read_table(spark, folder, "reading_corrections"))
     return (corrected.groupBy("hour")
             .agg(F.avg("active_power").alias("avg_power"), F.count(F.lit(1)).alias("readings"),
                  F.count_if("applied").alias("corrected"))

@@ -36,7 +36,14 @@ def split_rows(featured_df: DataFrame) -> DataFrame:
 
 
 def fit_and_store(spark: SparkSession, featured_df: DataFrame, model_path: str):
-    """Fit on the training rows, log both sizes, store the model; returns the model.
+    """Fit on the training rows, log both sizes, store the model (replacing an earlier copy)."""
+    model = fit_model(featured_df)
+    modeling.save_model(model, model_path)
+    return model
+
+
+def fit_model(featured_df: DataFrame):
+    """Fit on the training rows and log both sizes; an empty model frame is an error.
 
     Only the five features, the target and the split flag are persisted, once,
     for the size count and the fitting passes.
@@ -48,19 +55,29 @@ def fit_and_store(spark: SparkSession, featured_df: DataFrame, model_path: str):
                  sizes["model_rows"], sizes["train_rows"], sizes["test_rows"])
         if sizes["model_rows"] == 0:
             raise ValueError("the model frame is empty")
-        model = modeling.fit_demand_model(rows.where("is_train"), persist=False)
+        return modeling.fit_demand_model(rows.where("is_train"), persist=False)
     finally:
         rows.unpersist()
-    modeling.save_model(model, model_path)
-    return model
 
 
 def stored_model(spark: SparkSession, folder: str):
-    """The stored model of ``folder``, fitted and stored first when there is none yet."""
+    """The stored model of ``folder``, fitted and stored first when there is none yet.
+
+    When the stored copy cannot be read or written (another job storing it at
+    the same moment), the freshly fitted model is used as it is.
+    """
     path = f"{model_folder(spark, folder)}/model"
-    model = modeling.load_model(path)
+    try:
+        model = modeling.load_model(path)
+    except Exception:
+        log.warning("stored model at %s is unreadable; fitting a fresh one", path)
+        return fit_model(featured(spark, folder))
     if model is None:
-        model = fit_and_store(spark, featured(spark, folder), path)
+        model = fit_model(featured(spark, folder))
+        try:
+            modeling.save_model(model, path)
+        except Exception:
+            log.warning("could not store the model at %s; using it unstored", path)
     return model
 
 

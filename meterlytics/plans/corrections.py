@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.operators import corrections as C
-from meterlytics.operators import profiles
 from meterlytics.plans.readings import READING_TIME_SQL, featured, featured_sql, raw_readings
 from meterlytics.sources.storage import job_folder
 from meterlytics.sources.tables import read_table

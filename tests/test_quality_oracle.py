@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterlytics.plans import quality as Q
 from meterlytics.plans import readings as R

@@ -52,3 +52,37 @@ def test_stream_scoring_scores_each_message_once(spark, sf001):
     assert scored.count() == featured.count()
     assert scored.select("msg_id").distinct().count() == scored.count()
     assert scored.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_streams_resume_when_new_files_arrive(spark, sf001, tmp_path):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from meterlytics.streaming import feed as S
+
+    table = pq.read_table(os.path.join(sf001, "reading_feed.parquet"))
+    cut = pc.quantile(table["arrival_time"].cast("int64"), q=0.5)[0].as_py()
+    early = pc.less(table["arrival_time"].cast("int64"), cut)
+    feed_dir = tmp_path / "feed"
+    feed_dir.mkdir()
+    pq.write_table(table.filter(early), str(feed_dir / "part-1.parquet"))
+
+    changes, cp = str(tmp_path / "changes"), str(tmp_path / "cp")
+    rows_table, rows_cp = str(tmp_path / "rows"), str(tmp_path / "rows_cp")
+
+    def run():
+        stream = S.read_feed_stream(spark, str(feed_dir))
+        profile = S.running_profile(S.dedup_messages(stream), ["hour"])
+        S.run_to_change_log(profile, changes, cp)
+        S.run_to_table(S.featured_messages(S.dedup_messages(S.read_feed_stream(spark, str(feed_dir)))),
+                       rows_table, rows_cp)
+        return S.current_from_change_log(spark, changes, ["hour"], profile.schema).orderBy("hour")
+
+    first = run().collect()
+    assert first
+    # The second half of the feed lands later; both queries resume from their checkpoints.
+    pq.write_table(table.filter(pc.invert(early)), str(feed_dir / "part-2.parquet"))
+    resumed = run()
+    assert_same_rows(resumed, duck_for(sf001), P.STREAM_HOURLY_PROFILE_SQL, ordered=True)
+    rows = spark.read.parquet(rows_table)
+    assert rows.count() == rows.select("msg_id").distinct().count() == P.featured_feed(spark, sf001).count()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlytics import settings
@@ -110,31 +110,31 @@ def value_counts(featured: DataFrame, by: Sequence[str] = (), value: str = TARGE
     return featured.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def histogram_bounds(counts: DataFrame, value: str = TARGET, bins: int = 50) -> DataFrame:
-    """One row: lo, hi and bin width w = (hi - lo) / bins.
+def histogram_bounds(counts: DataFrame, value: str = TARGET) -> Column:
+    """The overall (lo, hi) of ``value`` as one scalar subquery (a struct column).
 
-    The bounds read the count column on purpose: the value-count relation then
-    stays shared with the binning side, and Spark reuses its shuffle instead of
-    deriving the readings a second time.
+    Spark evaluates it once per query and uses the result as a value, so the
+    bounds reach every row without a join. The bounds read the count column on
+    purpose: the value-count relation then stays shared with the binning side,
+    and Spark reuses its shuffle instead of deriving the readings a second time.
     """
     present = F.when(F.col("_n") > 0, F.col(value))
-    return counts.agg(F.min(present).alias("_lo"), F.max(present).alias("_hi")).withColumn(
-        "_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    return counts.agg(F.struct(F.min(present).alias("lo"), F.max(present).alias("hi"))).scalar()
 
 
 def with_bin(counts: DataFrame, value: str = TARGET, bins: int = 50) -> DataFrame:
     """Add ``bin`` (1..bins) of equal-width bins between the overall min and max.
 
-    bin = floor((x - lo) / w) + 1, the maximum in the last bin, and every row
-    in bin 1 when min equals max. The bounds are a one-row aggregate, joined
-    to every row by broadcast: its size is fixed at one row. Also adds the
-    bounds as _lo, _hi and _w.
+    bin = floor((x - lo) / w) + 1 with w = (hi - lo) / bins, the maximum in the
+    last bin, and every row in bin 1 when min equals max. Also adds the bounds
+    as _lo, _hi and _w.
     """
-    bounds = F.broadcast(histogram_bounds(counts, value, bins))
-    x = F.col(value)
-    raw_bin = F.floor((x - F.col("_lo")) / F.col("_w")) + F.lit(1)
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
-    return counts.crossJoin(bounds).withColumn("bin", b.cast("int"))
+    bounds = histogram_bounds(counts, value)
+    lo, hi = bounds["lo"], bounds["hi"]
+    w = (hi - lo) / F.lit(float(bins))
+    raw_bin = F.floor((F.col(value) - lo) / w) + F.lit(1)
+    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
+    return counts.withColumns({"_lo": lo, "_hi": hi, "_w": w, "bin": b.cast("int")})
 
 
 def value_histogram(featured: DataFrame, value: str = TARGET, bins: int = 50) -> DataFrame:

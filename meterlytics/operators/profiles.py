@@ -67,11 +67,13 @@ def season_share(season_profile: DataFrame, by: Sequence[str] = ()) -> DataFrame
     """Add share_of_means: 100 x a season's mean over the sum of the seasonal means.
 
     A share of means, not of totals; null when the sum is 0. ``by`` computes
-    the shares within each group (for example per meter). The window holds at
-    most four rows per group.
+    the shares within each group (for example per meter), whose window holds at
+    most four rows; without ``by`` the sum is a scalar subquery.
     """
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    total = F.sum("avg_power").over(w)
+    if by:
+        total = F.sum("avg_power").over(Window.partitionBy(*by))
+    else:
+        total = season_profile.agg(F.sum("avg_power")).scalar()
     return season_profile.withColumn(
         "share_of_means", F.try_divide(F.col("avg_power") * F.lit(100.0), F.nullif(total, F.lit(0.0))))
 

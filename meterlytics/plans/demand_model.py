@@ -36,28 +36,42 @@ def split_rows(featured_df: DataFrame) -> DataFrame:
 
 
 def fit_and_store(spark: SparkSession, featured_df: DataFrame, model_path: str):
-    """Fit on the training rows, log both sizes, store the model (replacing an earlier copy)."""
-    model = fit_model(featured_df)
+    """Fit on the training rows, log both sizes, store the model (replacing an earlier copy).
+
+    The model rows are first written next to the model and read back, so the
+    size count and the fitting passes scan a compact stored table instead of
+    re-deriving the readings, and no pass depends on cached executor memory.
+    """
+    stage = f"{model_path}_rows"
+    model_rows(featured_df).write.mode("overwrite").parquet(stage)
+    model = fit_model(spark.read.parquet(stage), staged=True)
     modeling.save_model(model, model_path)
     return model
 
 
-def fit_model(featured_df: DataFrame):
-    """Fit on the training rows and log both sizes; an empty model frame is an error.
+def model_rows(featured_df: DataFrame) -> DataFrame:
+    """The five features, the target and the split flag of every model row."""
+    return split_rows(featured_df).select(*settings.FEATURES, settings.TARGET, "is_train")
+
+
+def fit_model(rows: DataFrame, staged: bool = False):
+    """Fit on the training part of ``rows`` (from ``model_rows``) and log both sizes.
 
-    Only the five features, the target and the split flag are persisted, once,
-    for the size count and the fitting passes.
+    An empty model frame is an error. Rows that are not ``staged`` in a stored
+    table are persisted for the count and the fitting passes.
     """
-    rows = split_rows(featured_df).select(*settings.FEATURES, settings.TARGET, "is_train").persist()
+    if not staged:
+        rows = rows.persist()
     try:
         sizes = modeling.split_sizes(rows).first()
         log.info("model rows %s: %s training, %s test",
                  sizes["model_rows"], sizes["train_rows"], sizes["test_rows"])
         if sizes["model_rows"] == 0:
             raise ValueError("the model frame is empty")
-        return modeling.fit_demand_model(rows.where("is_train"), persist=False)
+        return modeling.fit_demand_model(rows.where("is_train"), persist=not staged)
     finally:
-        rows.unpersist()
+        if not staged:
+            rows.unpersist()
 
 
 def stored_model(spark: SparkSession, folder: str):
@@ -71,9 +85,9 @@ def stored_model(spark: SparkSession, folder: str):
         model = modeling.load_model(path)
     except Exception:
         log.warning("stored model at %s is unreadable; fitting a fresh one", path)
-        return fit_model(featured(spark, folder))
+        return fit_model(model_rows(featured(spark, folder)))
     if model is None:
-        model = fit_model(featured(spark, folder))
+        model = fit_model(model_rows(featured(spark, folder)))
         try:
             modeling.save_model(model, path)
         except Exception:

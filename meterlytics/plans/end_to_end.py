@@ -37,18 +37,17 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     featured_rows = featured.count()
     log.info("featured readings stored: %s rows", featured_rows)
 
-    rows = split_rows(featured).persist()
-    try:
-        sizes = modeling.split_sizes(rows).first()
-        log.info("model rows %s: %s training, %s test",
-                 sizes["model_rows"], sizes["train_rows"], sizes["test_rows"])
-        model = modeling.fit_demand_model(rows.where("is_train"), persist=False)
-        modeling.save_model(model, f"{out}/model")
-        predictions = modeling.score(model, rows.where(~F.col("is_train")), [*KEY, "active_power"])
-        metrics = modeling.regression_metrics(predictions).first()
-        predictions.write.mode("overwrite").option("header", True).csv(f"{out}/test_predictions")
-    finally:
-        rows.unpersist()
+    # Later stages read the stored featured table; each pass is a pruned Parquet scan.
+    rows = split_rows(featured)
+    sizes = modeling.split_sizes(rows).first()
+    log.info("model rows %s: %s training, %s test", sizes["model_rows"], sizes["train_rows"], sizes["test_rows"])
+    if sizes["model_rows"] == 0:
+        raise ValueError("the model frame is empty")
+    model = modeling.fit_demand_model(rows.where("is_train"), persist=False)
+    modeling.save_model(model, f"{out}/model")
+    predictions = modeling.score(model, rows.where(~F.col("is_train")), [*KEY, "active_power"])
+    metrics = modeling.regression_metrics(predictions).first()
+    predictions.write.mode("overwrite").option("header", True).csv(f"{out}/test_predictions")
 
     metrics_df = spark.createDataFrame([metrics], "test_rows bigint, rmse double, r2 double, mae double")
     write_metrics(metrics_df, f"{out}/metrics")

@@ -87,11 +87,13 @@ def stored_model(spark: SparkSession, folder: str):
         log.warning("stored model at %s is unreadable; fitting a fresh one", path)
         return fit_model(model_rows(featured(spark, folder)))
     if model is None:
-        model = fit_model(model_rows(featured(spark, folder)))
         try:
-            modeling.save_model(model, path)
+            model = fit_and_store(spark, featured(spark, folder), path)
+        except ValueError:
+            raise
         except Exception:
-            log.warning("could not store the model at %s; using it unstored", path)
+            log.warning("could not store the model at %s; using a fresh unstored fit", path)
+            model = fit_model(model_rows(featured(spark, folder)))
     return model
 
 

@@ -21,9 +21,12 @@ from meterlytics.streaming import feed as S
 
 FEED_GLOB = "reading_feed.parquet"
 
+# Files per micro-batch: a large backlog is worked off in bounded batches.
+FILES_PER_TRIGGER = 1000
+
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return S.read_feed_stream(spark, folder, file_glob=FEED_GLOB)
+    return S.read_feed_stream(spark, folder, file_glob=FEED_GLOB, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def _appended(spark: SparkSession, name: str, folder: str, stream: DataFrame) -> DataFrame:

@@ -85,17 +85,18 @@ def demand_pipeline(features: Sequence[str] = FEATURES, target: str = TARGET, ma
 
 
 def fit_demand_model(train: DataFrame, features: Sequence[str] = FEATURES, target: str = TARGET,
-                     persist: bool = True, **params) -> PipelineModel:
+                     persist: bool = True, check_empty: bool = True, **params) -> PipelineModel:
     """Fit the pipeline on the training rows; an empty training frame is an error.
 
     With ``persist`` the frame is kept for the scaler and solver passes and
-    released after; pass False when the caller already persisted it.
+    released after; pass False when the caller already persisted or stored
+    it. ``check_empty`` can be turned off when the caller has counted the rows.
     """
     frame = train.select(*features, target)
     if persist:
         frame = frame.persist()
     try:
-        if frame.isEmpty():
+        if check_empty and frame.isEmpty():
             raise ValueError("the model frame has no rows to train on")
         return demand_pipeline(features, target, **params).fit(frame)
     finally:

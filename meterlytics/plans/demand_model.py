@@ -66,9 +66,9 @@ def fit_model(rows: DataFrame, staged: bool = False):
         sizes = modeling.split_sizes(rows).first()
         log.info("model rows %s: %s training, %s test",
                  sizes["model_rows"], sizes["train_rows"], sizes["test_rows"])
-        if sizes["model_rows"] == 0:
-            raise ValueError("the model frame is empty")
-        return modeling.fit_demand_model(rows.where("is_train"), persist=not staged)
+        if sizes["train_rows"] == 0:
+            raise ValueError("the model frame has no rows to train on")
+        return modeling.fit_demand_model(rows.where("is_train"), persist=not staged, check_empty=False)
     finally:
         if not staged:
             rows.unpersist()

@@ -41,9 +41,9 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     rows = split_rows(featured)
     sizes = modeling.split_sizes(rows).first()
     log.info("model rows %s: %s training, %s test", sizes["model_rows"], sizes["train_rows"], sizes["test_rows"])
-    if sizes["model_rows"] == 0:
-        raise ValueError("the model frame is empty")
-    model = modeling.fit_demand_model(rows.where("is_train"), persist=False)
+    if sizes["train_rows"] == 0:
+        raise ValueError("the model frame has no rows to train on")
+    model = modeling.fit_demand_model(rows.where("is_train"), persist=False, check_empty=False)
     modeling.save_model(model, f"{out}/model")
     predictions = modeling.score(model, rows.where(~F.col("is_train")), [*KEY, "active_power"])
     metrics = modeling.regression_metrics(predictions).first()

@@ -61,21 +61,28 @@ def _merged_batches(spark: SparkSession, manifest: str) -> set:
 def merge_batches(spark: SparkSession, raw: DataFrame, out: str, days_per_job: int | None = None) -> None:
     """Merge every unmerged ingestion day of ``raw`` into the change log under ``out``.
 
-    Pending days are processed in day order, ``days_per_job`` at a time (all at
-    once by default). Each job writes its own run folder (named by its first
-    and last day, so a retried job replaces it) and then records its days.
+    By default all pending days go through one job: it writes a run folder
+    named by the number of days merged before it (so a retried job replaces
+    its own folder), and the days it wrote are then read back from that folder
+    and recorded. With ``days_per_job`` the pending days are listed first and
+    merged in day order, that many per job. A day is merged once, so run it
+    on ingestion days that are complete.
     """
     manifest = f"{out}/manifest"
     batched = raw.withColumn("batch_day", C.utc_day("ingested_at"))
-    days = sorted(r["batch_day"] for r in batched.select("batch_day").distinct().collect())
     done = _merged_batches(spark, manifest)
-    pending = [d for d in days if d not in done]
-    step = days_per_job or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        chunk = pending[i:i + step]
-        part = batched.where(F.col("batch_day").between(chunk[0], chunk[-1]))
-        if done:
-            part = part.where(~F.col("batch_day").isin(*done))
+    pending_rows = batched.where(~F.col("batch_day").isin(*done)) if done else batched
+    if days_per_job is None:
+        run = f"{out}/changes/run=after-{len(done):06d}"
+        C.featured_by_batch(pending_rows).write.mode("overwrite").parquet(run)
+        written = spark.read.parquet(run).select("batch_day").distinct()
+        written.coalesce(1).write.mode("append").json(manifest)
+        log.info("merged all pending ingestion days after %s recorded ones", len(done))
+        return
+    days = sorted(r["batch_day"] for r in pending_rows.select("batch_day").distinct().collect())
+    for i in range(0, len(days), days_per_job):
+        chunk = days[i:i + days_per_job]
+        part = pending_rows.where(F.col("batch_day").between(chunk[0], chunk[-1]))
         run = f"{chunk[0].isoformat()}_{chunk[-1].isoformat()}"
         C.featured_by_batch(part).write.mode("overwrite").parquet(f"{out}/changes/run={run}")
         spark.createDataFrame([(d,) for d in chunk], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(manifest)

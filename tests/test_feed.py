@@ -86,3 +86,43 @@ def test_streams_resume_when_new_files_arrive(spark, sf001, tmp_path):
     assert_same_rows(resumed, duck_for(sf001), P.STREAM_HOURLY_PROFILE_SQL, ordered=True)
     rows = spark.read.parquet(rows_table)
     assert rows.count() == rows.select("msg_id").distinct().count() == P.featured_feed(spark, sf001).count()
+
+
+def test_watermark_drops_messages_later_than_it(spark, sf001, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from meterlytics.streaming import feed as S
+
+    schema = pq.read_schema(os.path.join(sf001, "reading_feed.parquet"))
+    utc = dt.timezone.utc
+
+    def message(msg_id, event, arrival, power):
+        # Made-up feed messages for the test.
+        return {"msg_id": msg_id, "meter_id": 1, "event_time": event, "arrival_time": arrival.replace(tzinfo=utc),
+                "active_power": power, "reactive_power": 0.1, "voltage": 230.0, "intensity": 4.0,
+                "sub_metering": [0.0, 0.0, 0.0], "quality": "ok", "device": {"firmware": "1", "signal_dbm": -70}}
+
+    day = dt.datetime(2024, 3, 1)
+    first = [message(1, day.replace(hour=10, minute=5), day.replace(hour=10, minute=6), 1.0),
+             message(2, day.replace(hour=20, minute=0), day.replace(hour=20, minute=1), 2.0)]
+    # Event time 10:30 arrives after the watermark (20:00 minus two hours) has passed it.
+    late = [message(3, day.replace(hour=10, minute=30), day.replace(hour=21), 9.0),
+            message(4, day.replace(hour=19, minute=30), day.replace(hour=21), 3.0)]
+    feed_dir = tmp_path / "feed"
+    feed_dir.mkdir()
+    pq.write_table(pa.Table.from_pylist(first, schema=schema), str(feed_dir / "part-1.parquet"))
+    changes, cp = str(tmp_path / "changes"), str(tmp_path / "cp")
+
+    def run():
+        stream = S.watermarked_usage(S.read_feed_stream(spark, str(feed_dir)))
+        S.run_to_change_log(stream, changes, cp)
+        return {r.window_start.hour: (r.readings, r.avg_power)
+                for r in S.current_from_change_log(spark, changes, ["meter_id", "window_start"],
+                                                   stream.schema).collect()}
+
+    assert run() == {10: (1, 1.0), 20: (1, 2.0)}
+    pq.write_table(pa.Table.from_pylist(late, schema=schema), str(feed_dir / "part-2.parquet"))
+    assert run() == {10: (1, 1.0), 19: (1, 3.0), 20: (1, 2.0)}

@@ -20,6 +20,7 @@ COMMON_WORDS = ("the", "of", "and", "to", "in", "that", "der", "die", "und", "de
 #: Character classes whose shares make up the first histogram; all other characters are a last class.
 CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"\s", r"[.,;:]")
 
+#: Words of a run that counts as repeated, a power of two.
 REPEAT_WINDOW = 8
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 MIN_CLASS_WORDS, MAX_CLASS_DISTANCE = 20, 0.28
@@ -31,8 +32,8 @@ def _with(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
-    """How many words stand in ``window``-word runs that occur more than once in the text."""
+def repeated_words(words: Column) -> Column:
+    """How many words stand in runs of ``REPEAT_WINDOW`` words that occur more than once in the text."""
     def covered(hashes: Column) -> Column:
         pairs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
@@ -40,17 +41,21 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
             same = F.filter(ranked, lambda p, k: F.get(ranked, k - 1)["h"].eqNullSafe(p["h"])
                             | F.get(ranked, k + 1)["h"].eqNullSafe(p["h"]))
             places = F.sort_array(F.transform(same, lambda p: p["i"]))
-            start = F.struct(F.lit(-window).alias("last"), F.lit(0).alias("total"))
+            start = F.struct(F.lit(-REPEAT_WINDOW).alias("last"), F.lit(0).alias("total"))
             return F.aggregate(places, start, lambda a, i: F.struct(
-                i.alias("last"), (a["total"] + F.least(F.lit(window), i - a["last"])).alias("total")))["total"]
+                i.alias("last"), (a["total"] + F.least(F.lit(REPEAT_WINDOW), i - a["last"])).alias("total")))["total"]
 
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _with(pairs, count)).otherwise(0)
 
-    def hashes(own: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(own) - (window - 1))
-        return _with(F.transform(starts, lambda i: F.xxhash64(F.slice(own, i, F.lit(window)))), covered)
+    def doubled(hashes: Column, reach: int) -> Column:
+        """Hashes of runs twice as long, from those of runs of ``reach`` words."""
+        return _with(hashes, lambda h: F.zip_with(F.slice(h, F.lit(1), F.size(h) - reach),
+                                                  F.slice(h, F.lit(reach + 1), F.size(h)), F.xxhash64))
 
-    return _with(words, lambda own: F.when(F.size(own) >= window, hashes(own)).otherwise(0))
+    hashes, reach = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while reach < REPEAT_WINDOW:
+        hashes, reach = doubled(hashes, reach), 2 * reach
+    return F.when(F.size(words) >= REPEAT_WINDOW, _with(hashes, covered)).otherwise(0)
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:

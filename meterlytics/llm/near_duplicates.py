@@ -7,11 +7,14 @@
    bin copies a full one that a fixed random sequence picks (optimal
    densification).
 3. Runs of bins are hashed into buckets. Classes of one bucket are candidates,
-   but only along a star: every member is paired with a few randomly picked
+   but only along a star: members are paired with a few randomly picked
    centres, so a bucket of n members gives a multiple of n pairs, never n^2.
-4. Candidates are confirmed on their full shingle sets, and connected components
+4. Each set also has a parity sketch: a bit per hash value that its shingles flip. Two sketches
+   differ in no more bits than the sets differ in shingles, so a pair whose sketches are
+   too far apart is dropped without loss.
+5. Candidates are confirmed on their full shingle sets, and connected components
    join the confirmed links. Buckets that still hold several components get new
-   centres until a round finds no further link.
+   centres for the members outside their main component, until a round finds no further link.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from meterlytics.llm.steps import materialise
 BANDS = 24
 BAND_ROWS = 5
 CENTRES = 8
+PARITY_BITS = 1024
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -73,17 +77,25 @@ def bucket_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return window_hashes(numbered.ravel(), rows + 1)[::rows + 1]
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Parity sketch of a set, as 64-bit words."""
+    flips = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def _fingerprints(size: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, keys = [], [], []
+            counts, digests, keys, parities = [], [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), size)
                 counts.append(len(shingles))
                 digests.append(xxh3_128_digest(shingles.tobytes()))
                 keys.append(bucket_keys(shingles, bands, rows).view(np.int64) if len(shingles) else None)
+                parities.append(parity(shingles) if len(shingles) else None)
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                                   pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "buckets"])
+                                   pa.array(keys, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64()))],
+                                  ["doc_id", "n_shingles", "digest", "buckets", "parity"])
     return run
 
 
@@ -98,21 +110,26 @@ def _sets(size: int):
 
 
 def _star_pairs(members: DataFrame, centres: int, attempt: int, percent: int) -> DataFrame:
-    """Pairs of each bucket's members with up to ``centres`` random members of another component.
+    """Pairs of the members outside their bucket's main component with up to ``centres`` random other members.
 
-    ``members``: bucket, doc_id, n_shingles, component. Pairs whose set sizes
-    alone rule out the similarity are left out.
+    ``members``: bucket, doc_id, n_shingles, parity, component, and weight, the size of the
+    component; the largest is the main one. Pairs whose set sizes or parity sketches
+    rule out the similarity are left out.
     """
     picks = [F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(attempt * centres + i)).alias("turn"),
-                            "doc_id", "n_shingles", "component")) for i in range(centres)]
+                            "doc_id", "n_shingles", "component", "parity")) for i in range(centres)]
     stars = (members.groupBy("bucket")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*picks).alias("centres"))
-             .where("low < high").select("bucket", "centres"))
-    return (members.join(stars, "bucket")
-            .select("doc_id", "n_shingles", "component", F.explode(F.array_distinct("centres")).alias("centre"))
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                  F.max(F.struct("weight", "component"))["component"].alias("main"), F.array(*picks).alias("centres"))
+             .where("low < high").select("bucket", "main", "centres"))
+    apart = F.aggregate(F.zip_with("parity", "centre.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, bits: total + bits)
+    return (members.join(stars, "bucket").where("component != main")
+            .select("doc_id", "n_shingles", "component", "parity", F.explode(F.array_distinct("centres")).alias("centre"))
             .where(F.col("component") != F.col("centre.component"))
             .where(100 * F.least("n_shingles", "centre.n_shingles")
                    >= percent * F.greatest("n_shingles", "centre.n_shingles"))
+            .where((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("centre.n_shingles")))
             .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
             .distinct())
 
@@ -143,25 +160,28 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity: flo
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .where("doc_id IS NOT NULL")
     prints = materialise(texts.mapInArrow(_fingerprints(shingle_size, bands, band_rows),
-                                          "doc_id long, n_shingles long, digest binary, buckets array<long>"))
+                                          "doc_id long, n_shingles long, digest binary, buckets array<long>, "
+                                          "parity array<long>"))
     classes = materialise(prints.where("n_shingles > 0").groupBy("digest")
-                          .agg(F.min(F.struct("doc_id", "n_shingles", "buckets")).alias("first"))
+                          .agg(F.min(F.struct("doc_id", "n_shingles", "buckets", "parity")).alias("first"))
                           .select("digest", "first.*"))
-    members = classes.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = classes.select("doc_id", "n_shingles", "parity", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialise(members.join(shared, "bucket"))
     sets = materialise(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"])
                        .mapInArrow(_sets(shingle_size), "doc_id long, shingles array<long>"))
 
-    found = materialise(_confirmed(_star_pairs(members.withColumn("component", F.col("doc_id")), 1, 0, percent),
-                                   sets, percent))
+    found = materialise(_confirmed(_star_pairs(
+        members.withColumns({"component": F.col("doc_id"), "weight": F.lit(1)}), 1, 0, percent), sets, percent))
     links, attempt = found, 0
     groups = connected_components(links)
     while not found.isEmpty():
         attempt += 1
+        sizes = groups.groupBy("component").agg(F.count("*").alias("weight"))
         labelled = (members.join(groups, members.doc_id == groups.node, "left")
-                    .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+                    .select("bucket", "doc_id", "n_shingles", "parity", F.coalesce("component", "doc_id").alias("component"))
+                    .join(sizes, "component", "left").fillna(0, ["weight"]))
         found = materialise(_confirmed(_star_pairs(labelled, centres, attempt, percent), sets, percent))
         links = groups.toDF("a", "b").union(found)
         groups = connected_components(links)

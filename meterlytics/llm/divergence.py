@@ -50,7 +50,8 @@ def repeated_words(words: Column) -> Column:
     def doubled(hashes: Column, reach: int) -> Column:
         """Hashes of runs twice as long, from those of runs of ``reach`` words."""
         return _with(hashes, lambda h: F.zip_with(F.slice(h, F.lit(1), F.size(h) - reach),
-                                                  F.slice(h, F.lit(reach + 1), F.size(h)), F.xxhash64))
+                                                  F.slice(h, F.lit(reach + 1), F.size(h)),
+                                                  lambda x, y: F.xxhash64(x, y)))
 
     hashes, reach = F.transform(words, lambda w: F.xxhash64(w)), 1
     while reach < REPEAT_WINDOW:

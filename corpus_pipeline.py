@@ -21,6 +21,7 @@ from meterlytics.llm.quality_model import fit_quality_model, score_quality
 from meterlytics.llm.queries import (
     END_ID, GOOD_SCORE, MIX_SHARE, MOST_REPEATS, SEQUENCE_TOKENS, SOURCE_WEIGHTS, table)
 from meterlytics.llm.repeated_passages import remove_repeated_passages
+from meterlytics.llm.steps import materialise, small_side
 from meterlytics.llm.tokens import tokenizer_spec
 from meterlytics.sources.storage import job_folder
 
@@ -34,8 +35,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copies = materialise(near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
+    return docs.join(small_side(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

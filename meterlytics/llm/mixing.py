@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from meterlytics.llm.steps import materialise
 
 BLOCKS = 1024
-SHARD_WORDS = 1 << 25
+#: Words that an output shard should hold, and the most shards; a larger mix has larger shards.
+SHARD_WORDS, MOST_SHARDS = 1 << 23, 1 << 16
 BROADCAST_ROWS = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -75,6 +76,16 @@ def _draws(targets: dict[str | None, float], totals: dict[str | None, int]) -> C
     return run
 
 
+def _shards(ends: dict[str | None, np.ndarray]) -> Callable:
+    """The shard of each draw of a block; ``ends`` says where a source's shards end in its order of draws."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            rows["shards"] = [np.searchsorted(ends[None if pd.isna(s) else s], np.arange(d, d + n), "right").tolist()
+                              for s, d, n in zip(rows["source"], rows["first_draw"], rows["copies"], strict=True)]
+            yield rows[["source", "block", "shards"]]
+    return run
+
+
 def mix_sources(documents: DataFrame, weights: Sequence[float], share: float = 1.0, most: float = 2.0,
                 seed: int = 0) -> DataFrame:
     """Say how often each document is taken, and into which output shards.
@@ -92,7 +103,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float], share: float = 1
                                                          size.alias("size"))
     sized = materialise(sized)
     totals = {r["source"]: r["words"] for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
-    shards = 1 << (int(share * sum(totals.values())) // SHARD_WORDS).bit_length()
+    shards = min(MOST_SHARDS, 1 << (int(share * sum(totals.values())) // SHARD_WORDS).bit_length())
     targets = source_targets(totals, weights, share, most)
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(BLOCKS, 16 * shards))).alias("block")
     blocks = (sized.select("source", block, "size").groupBy("source", "block").agg(F.sum("size").alias("words"))
@@ -102,15 +113,12 @@ def mix_sources(documents: DataFrame, weights: Sequence[float], share: float = 1
     quotas = {r["source"]: r["n"] for r in drawn.groupBy("source").agg(F.sum("copies").alias("n")).collect()}
     order = sorted(quotas, key=lambda s: (s is None, s or ""))
     dealt = split_quotas(np.array([quotas[s] for s in order], np.int64), shards, np.random.default_rng(seed))
-    spark = documents.sparkSession
-    sources = spark.createDataFrame(
-        [(s, totals[s], float(targets[s]), np.cumsum(dealt[:, i]).tolist()) for i, s in enumerate(order)],
-        "name string, source_size long, target double, shard_ends array<long>")
-    shard = "transform(IF(copies > 0, sequence(0, copies - 1), array()), " \
-            "i -> CAST(size(filter(shard_ends, e -> e <= first_draw + i)) AS int))"
-    places = (drawn.join(sources, F.col("source").eqNullSafe(F.col("name")))
-              .select(F.col("source").alias("name"), F.col("block").alias("own_block"), "source_size", "target",
-                      F.expr(shard).alias("shards")))
+    ends = {s: np.cumsum(dealt[:, i]) for i, s in enumerate(order)}
+    sources = documents.sparkSession.createDataFrame(
+        [(s, totals[s], float(targets[s])) for s in order], "name string, source_size long, target double")
+    blocks = drawn.mapInPandas(_shards(ends), "source string, block long, shards array<int>")
+    places = (blocks.join(sources, F.col("source").eqNullSafe(F.col("name")))
+              .select("name", F.col("block").alias("own_block"), "source_size", "target", "shards"))
     if len(order) * max(BLOCKS, 16 * shards) <= BROADCAST_ROWS:
         places = F.broadcast(places)
     return (sized.select("*", block)

@@ -30,7 +30,7 @@ from xxhash import xxh3_128_digest
 
 from meterlytics.llm.components import connected_components
 from meterlytics.llm.shingles import window_hashes, word_hashes
-from meterlytics.llm.steps import materialise
+from meterlytics.llm.steps import materialise, small_side
 
 BANDS = 24
 BAND_ROWS = 5
@@ -168,7 +168,8 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity: flo
     members = classes.select("doc_id", "n_shingles", "parity", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialise(members.join(shared, "bucket"))
-    sets = materialise(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates = small_side(materialise(members.select("doc_id").distinct()))
+    sets = materialise(texts.join(candidates, "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"])
                        .mapInArrow(_sets(shingle_size), "doc_id long, shingles array<long>"))
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 #: Text that a task turns into arrays at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xBF58476D1CE4E5B9)

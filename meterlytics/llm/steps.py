@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlytics.sources.storage import storage_root
 
 
+#: A join side of plain ids is sent to all executors up to this many rows, some 30 MB.
+SMALL_ROWS = 1_000_000
+
+
+def small_side(ids: DataFrame) -> DataFrame:
+    """Hint a broadcast for stored rows of ids if there are few; otherwise Spark shuffles both sides."""
+    return F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the session's shared checkpoint folder.
 

@@ -38,11 +38,9 @@ def parse_measure(c: str | Column) -> Column:
     query, whatever the session's ANSI setting. The text is first checked to
     hold only digits, dots, signs and white space (a character map, cheaper
     than a regular expression); ``try_cast`` then rejects malformed
-    arrangements such as '1.2.3' or '1 2'. A column that is already numeric is
-    cast.
+    arrangements such as '1.2.3' or '1 2'.
     """
-    c = _col(c)
-    text = c.cast("string")
+    text = _col(c)
     plain = F.translate(text, NUMBER_CHARS, "") == F.lit("")
     return (
         F.when(plain, text.try_cast("double"))

@@ -35,9 +35,10 @@ def drop_sentinel(df: DataFrame, target: str = settings.TARGET, sentinel: str =
 
 
 def cast_measures(df: DataFrame, measures: Sequence[str] = settings.MEASURES) -> DataFrame:
-    """Type whichever of the measure columns exist as doubles (junk becomes null)."""
-    present = [m for m in measures if m in df.columns]
-    return df.withColumns({m: parse_measure(m) for m in present})
+    """Type whichever of the measure columns exist as doubles: numbers are cast, text is parsed (junk becomes null)."""
+    kinds = dict(df.dtypes)
+    return df.withColumns({m: parse_measure(m) if kinds[m] == "string" else F.col(m).cast("double")
+                           for m in measures if m in kinds})
 
 
 def survivor_order(order: Sequence[str], tie_breakers: Sequence[str] = ()) -> Column:

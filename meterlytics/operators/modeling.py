@@ -1,7 +1,6 @@
 """The elastic-net demand model: model frame, split, fit, weights, scoring, metrics.
 
-The pooled model is an MLlib ``Pipeline`` (assembler, standard scaler, linear
-regression). With five features MLlib's normal-equation solver needs one
+The pooled model is an MLlib linear regression. With five features MLlib's normal-equation solver needs one
 distributed pass to build a 5 x 5 Gram matrix and solves on the driver.
 
 Per-meter models use the same objective but no per-group training loop: one
@@ -19,9 +18,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +31,7 @@ log = logging.getLogger(__name__)
 FEATURES = settings.FEATURES
 TARGET = settings.TARGET
 SPLIT_BUCKETS = 10_000
+INPUTS = "inputs"
 
 
 def model_frame(featured: DataFrame, features: Sequence[str] = FEATURES, target: str = TARGET,
@@ -74,74 +73,61 @@ def scaling_stats(train: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     return wide.select(F.expr(f"stack({len(features)}, {triples}) AS (feature, mean, stddev)"))
 
 
-def demand_pipeline(features: Sequence[str] = FEATURES, target: str = TARGET, max_iter: int = settings.MAX_ITER,
-                    reg_param: float = settings.REG_PARAM, elastic_net: float = settings.ELASTIC_NET) -> Pipeline:
-    """Assemble the features as plain numbers, standardise them, fit an elastic net."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    scaler = StandardScaler(inputCol="features", outputCol="scaled_features", withMean=True, withStd=True)
-    lr = LinearRegression(featuresCol="scaled_features", labelCol=target, predictionCol="prediction",
-                          maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net)
-    return Pipeline(stages=[assembler, scaler, lr])
+def _inputs(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*[F.col(f).cast("double") for f in features])).alias(INPUTS)
 
 
 def fit_demand_model(train: DataFrame, features: Sequence[str] = FEATURES, target: str = TARGET,
-                     persist: bool = True, check_empty: bool = True, **params) -> PipelineModel:
-    """Fit the pipeline on the training rows; an empty training frame is an error.
-
-    With ``persist`` the frame is kept for the scaler and solver passes and
-    released after; pass False when the caller already persisted or stored
-    it. ``check_empty`` can be turned off when the caller has counted the rows.
+                     persist: bool = True, check_empty: bool = True) -> LinearRegressionModel:
+    """Fit an elastic net on the training rows; an empty training frame is an error.
+
+    The solver standardises the features itself, so the penalty treats them alike
+    while the weights stay in raw units. With ``persist`` the frame is kept
+    for the solver's passes and released after; pass False when the caller already
+    persisted or stored it. ``check_empty`` can be turned off when the caller has
+    counted the rows.
     """
-    frame = train.select(*features, target)
+    frame = train.select(_inputs(features), F.col(target).alias("label"))
     if persist:
         frame = frame.persist()
     try:
         if check_empty and frame.isEmpty():
             raise ValueError("the model frame has no rows to train on")
-        return demand_pipeline(features, target, **params).fit(frame)
+        return LinearRegression(featuresCol=INPUTS, regParam=settings.REG_PARAM, elasticNetParam=settings.ELASTIC_NET,
+                                maxIter=settings.MAX_ITER).fit(frame)
     finally:
         if persist:
             frame.unpersist()
 
 
-def save_model(model: PipelineModel, path: str) -> None:
+def save_model(model: LinearRegressionModel, path: str) -> None:
     """Store the fitted model, replacing an earlier copy."""
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel | None:
+def load_model(path: str) -> LinearRegressionModel | None:
     """The stored model at ``path``, or None when nothing is stored there."""
     try:
-        return PipelineModel.load(path)
+        return LinearRegressionModel.load(path)
     except Exception as exc:  # a missing folder surfaces as a JVM error
         if "does not exist" in str(exc) or "PATH_NOT_FOUND" in str(exc) or "FileNotFound" in str(exc):
             return None
         raise
 
 
-def raw_weights(model: PipelineModel, features: Sequence[str] = FEATURES) -> list[tuple[str, float]]:
-    """(feature, weight) in raw feature units, then ('intercept', value).
-
-    The regression works on standardised features, so each coefficient is
-    divided by the scaler's stddev and the intercept absorbs the means.
-    """
-    scaler = model.stages[1]
-    lr = model.stages[2]
-    coef = lr.coefficients.toArray()
-    std = scaler.std.toArray()
-    mean = scaler.mean.toArray()
-    w = [float(c / s) if s != 0 else 0.0 for c, s in zip(coef, std)]
-    intercept = float(lr.intercept - sum(wi * m for wi, m in zip(w, mean)))
-    return [*zip(features, w), ("intercept", intercept)]
+def raw_weights(model: LinearRegressionModel, features: Sequence[str] = FEATURES) -> list[tuple[str, float]]:
+    """(feature, weight) in raw feature units, then ('intercept', value)."""
+    return [*zip(features, map(float, model.coefficients)), ("intercept", float(model.intercept))]
 
 
 def weights_frame(spark: SparkSession, weights: list[tuple[str, float]]) -> DataFrame:
     return spark.createDataFrame(weights, "feature string, weight double")
 
 
-def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+def score(model: LinearRegressionModel, df: DataFrame, keep: Sequence[str],
+          features: Sequence[str] = FEATURES) -> DataFrame:
     """``keep`` columns plus the model's ``prediction``; runs entirely in the JVM."""
-    return model.transform(df).select(*keep, "prediction")
+    return model.transform(df.select(*keep, _inputs(features))).select(*keep, "prediction")
 
 
 def regression_metrics(pred: DataFrame, target: str = TARGET, prediction: str = "prediction",
@@ -197,13 +183,17 @@ def group_moments(train: DataFrame, by: Sequence[str], features: Sequence[str] =
     """Per group: row count, means, population variances and covariances.
 
     All are numerically stable, mergeable aggregates, so the whole step is one
-    hash aggregation with map-side combining.
+    hash aggregation with map-side combining. Merged variances of a constant
+    can differ from 0 by rounding, so a constant is told by its extremes.
     """
+    def spread(c: str) -> Column:
+        return F.when(F.min(c) < F.max(c), F.var_pop(c)).otherwise(0.0)
+
     f = list(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(target).alias("my"), F.var_pop(target).alias("vy")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(target).alias("my"), spread(target).alias("vy")]
     for i, a in enumerate(f):
         aggs.append(F.avg(a).alias(f"m{i}"))
-        aggs.append(F.var_pop(a).alias(f"v{i}"))
+        aggs.append(spread(a).alias(f"v{i}"))
         aggs.append(F.covar_pop(a, target).alias(f"cy{i}"))
         for j in range(i + 1, len(f)):
             aggs.append(F.covar_pop(a, f[j]).alias(f"c{i}_{j}"))

@@ -3,7 +3,7 @@
 Model rows are featured readings with all five features and the target
 present. The 80/20 split is a seeded hash of the reading key, so training,
 evaluation and export jobs agree on the test rows without sharing state. The
-fitted ``PipelineModel``, the metrics document and the test predictions are
+fitted model, the metrics document and the test predictions are
 stored under the job folder of the input (see ``sources.storage``).
 """
 
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from meterlytics import settings
 from meterlytics.operators import modeling, sampling, statistics
-from meterlytics.plans.readings import FEATURED_READINGS_SQL, featured
-from meterlytics.sources.metrics_store import metrics_stored, read_metrics, write_metrics
+from meterlytics.plans.readings import FEATURED_READINGS_SQL, featured, readings_version
+from meterlytics.sources.metrics_store import read_metrics, write_metrics
 from meterlytics.sources.storage import job_folder
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,8 @@ PREDICTION_SCHEMA = "meter_id bigint, date_str string, time_str string, active_p
 
 
 def model_folder(spark: SparkSession, folder: str) -> str:
-    return job_folder(spark, "demand_model", folder)
+    """Where the model of the present readings and its results are kept."""
+    return f"{job_folder(spark, 'demand_model', folder)}/{readings_version(spark, folder)}"
 
 
 def split_rows(featured_df: DataFrame) -> DataFrame:
@@ -75,26 +76,9 @@ def fit_model(rows: DataFrame, staged: bool = False):
 
 
 def stored_model(spark: SparkSession, folder: str):
-    """The stored model of ``folder``, fitted and stored first when there is none yet.
-
-    When the stored copy cannot be read or written (another job storing it at
-    the same moment), the freshly fitted model is used as it is.
-    """
+    """The stored model of ``folder``'s present readings, fitted and stored first when there is none yet."""
     path = f"{model_folder(spark, folder)}/model"
-    try:
-        model = modeling.load_model(path)
-    except Exception:
-        log.warning("stored model at %s is unreadable; fitting a fresh one", path)
-        return fit_model(model_rows(featured(spark, folder)))
-    if model is None:
-        try:
-            model = fit_and_store(spark, featured(spark, folder), path)
-        except ValueError:
-            raise
-        except Exception:
-            log.warning("could not store the model at %s; using a fresh unstored fit", path)
-            model = fit_model(model_rows(featured(spark, folder)))
-    return model
+    return modeling.load_model(path) or fit_and_store(spark, featured(spark, folder), path)
 
 
 def test_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,15 +130,14 @@ def score_featured_readings(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.score(model, featured(spark, folder), [*KEY, "active_power"])
 
 
-def prediction_sample(spark: SparkSession, folder: str, model=None, use_model: bool = True) -> DataFrame:
+def prediction_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Actual against predicted power for up to 1,000 featured readings.
 
-    Without a model the prediction falls back to the actual value and
+    Without a stored model the prediction falls back to the actual value and
     ``is_fallback`` is true.
     """
     rows = sampling.deterministic_sample(featured(spark, folder), 1000)
-    if use_model and model is None:
-        model = stored_model(spark, folder)
+    model = modeling.load_model(f"{model_folder(spark, folder)}/model")
     if model is None:
         return rows.select(*KEY, F.col("active_power").alias("actual"), F.col("active_power").alias("predicted"),
                            F.lit(True).alias("is_fallback"))
@@ -181,11 +164,8 @@ def meter_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored metrics document read back as one typed row (evaluated first when absent)."""
-    path = f"{model_folder(spark, folder)}/metrics"
-    if not metrics_stored(spark, path):
-        evaluate_demand_model(spark, folder)
-    return read_metrics(spark, path)
+    """The stored metrics document read back as one typed row; nulls when none is stored."""
+    return read_metrics(spark, f"{model_folder(spark, folder)}/metrics")
 
 
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ the line table); ``batches_per_job`` trades scans for finer restart points.
 from __future__ import annotations
 
 import logging
+import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,64 +29,42 @@ BOM = exports.BOM
 
 log = logging.getLogger(__name__)
 
-DEFAULT_BATCHES = 16
-MANIFEST_SCHEMA = "batch int, batches int"
 STORED_LINES_SCHEMA = ("file_name string, line_no bigint, date_str string, time_str string, active_power string, "
                        "reactive_power string, voltage string, intensity string, sub_metering_1 string, "
-                       "sub_metering_2 string, sub_metering_3 string, line string, reason string, "
-                       "batch int, kind string")
+                       "sub_metering_2 string, sub_metering_3 string, line string, reason string, kind string")
 
 
-def _completed_batches(spark: SparkSession, manifest: str, batches: int) -> set[int]:
-    """Batches recorded in the manifest; a manifest written with another batch count is refused."""
+def _finished_runs(spark: SparkSession, out: str) -> list[str]:
+    """Folders of the runs that ended, one per run."""
     try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest).collect()
+        return [r["path"] for r in spark.read.schema("path string").json(f"{out}/runs").collect()]
     except AnalysisException:
-        return set()
-    counts = {r["batches"] for r in rows}
-    if counts - {batches}:
-        raise ValueError(f"{manifest} was written with {sorted(counts)} batches, not {batches}")
-    return {r["batch"] for r in rows}
-
-
-def ingest_lines(spark: SparkSession, lines: DataFrame, out: str, batches: int = DEFAULT_BATCHES,
-                 batches_per_job: int | None = None) -> None:
-    """Parse ``lines`` into ``out``/lines (batch=k/kind=parsed|quarantine), resumably.
-
-    Files fall into ``batches`` hash batches. Pending batches are parsed
-    ``batches_per_job`` at a time (all in one job, one scan, by default); each
-    job replaces only its own batch partitions and then records its batches
-    in the manifest, so a stopped job is redone whole and finished ones are
-    skipped.
+        return []
+
+
+def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> None:
+    """Parse the files of ``lines`` that earlier runs have not ingested, into a folder of this run.
+
+    The run is recorded last. A stopped run leaves no record, so its files are
+    taken again and what it wrote is never read.
     """
-    manifest = f"{out}/manifest"
-    done = _completed_batches(spark, manifest, batches)
-    pending = [k for k in range(batches) if k not in done]
-    if done:
-        log.info("export batches already ingested: %s", sorted(done))
-    step = batches_per_job or max(len(pending), 1)
-    bucket = F.pmod(F.xxhash64(F.col("file_name")), F.lit(batches)).cast("int")
-    for i in range(0, len(pending), step):
-        group = pending[i:i + step]
-        part = lines.withColumn("batch", bucket)
-        if len(group) < batches:
-            part = part.where(F.col("batch").isin(*group))
-        classified = exports.classify_lines(part.drop("batch")).withColumn("batch", bucket)
-        data = classified.where(F.col("role") == "data")
-        ok = F.col("reason").isNull()
-        fields = [F.when(ok, c).alias(n) for n, c in exports.field_columns().items()]
-        rows = data.select("file_name", "line_no", *fields,
-                           F.when(~ok, F.col("line")).alias("line"), "reason", "batch",
-                           F.when(ok, F.lit("parsed")).otherwise(F.lit("quarantine")).alias("kind"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "kind").parquet(f"{out}/lines"))
-        spark.createDataFrame([(k, batches) for k in group], MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append").json(manifest)
-        log.info("export batches %s ingested", group)
+    if _finished_runs(spark, out):
+        lines = lines.join(_stored_lines(spark, out).select("file_name").distinct(), "file_name", "left_anti")
+    data = exports.classify_lines(lines).where(F.col("role") == "data")
+    ok = F.col("reason").isNull()
+    fields = [F.when(ok, c).alias(n) for n, c in exports.field_columns().items()]
+    rows = data.select("file_name", "line_no", *fields, F.when(~ok, F.col("line")).alias("line"), "reason",
+                       F.when(ok, F.lit("parsed")).otherwise(F.lit("quarantine")).alias("kind"))
+    path = f"{out}/lines/{uuid.uuid4().hex}"
+    rows.write.partitionBy("kind").parquet(path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").json(f"{out}/runs")
+    log.info("export lines ingested into %s", path)
 
 
 def _stored_lines(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(STORED_LINES_SCHEMA).parquet(f"{out}/lines")
+    runs = _finished_runs(spark, out)
+    parts = [spark.read.schema(STORED_LINES_SCHEMA).parquet(path) for path in runs]
+    return reduce(DataFrame.union, parts, spark.createDataFrame([], STORED_LINES_SCHEMA))
 
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -99,11 +79,10 @@ def quarantine(spark: SparkSession, out: str) -> DataFrame:
             .select("file_name", "line_no", "line", "reason"))
 
 
-def ingest_meter_exports(spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES,
-                         batches_per_job: int | None = None) -> DataFrame:
-    """Parse every export file of ``folder`` by its own header; fail when no line is readable."""
+def ingest_meter_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every new export file of ``folder`` by its own header; fail when no line was ever readable."""
     out = job_folder(spark, "export_ingest", folder)
-    ingest_lines(spark, read_table(spark, folder, "export_lines", spread=True), out, batches, batches_per_job)
+    ingest_lines(spark, read_table(spark, folder, "export_lines"), out)
     parsed = ingested_rows(spark, out)
     if parsed.isEmpty():
         raise ValueError("no export line could be read")
@@ -111,13 +90,13 @@ def ingest_meter_exports(spark: SparkSession, folder: str, batches: int = DEFAUL
 
 
 def export_schema_report(spark: SparkSession, folder: str) -> DataFrame:
-    classified = exports.classify_lines(read_table(spark, folder, "export_lines", spread=True))
+    classified = exports.classify_lines(read_table(spark, folder, "export_lines"))
     return exports.schema_report(classified)
 
 
-def featured_from_exports(spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def featured_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the export files, take the meter from the file name, and build and store featured readings."""
-    parsed = ingest_meter_exports(spark, folder, batches)
+    parsed = ingest_meter_exports(spark, folder)
     raw = parsed.withColumn("meter_id", exports.meter_from_file_name("file_name"))
     featured = cleaning.featured_readings(raw, tie_breakers=["file_name", "line_no"])
     path = f"{job_folder(spark, 'export_featured', folder)}/featured"

@@ -13,20 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.functions.labels import period_label
-from meterlytics.operators import profiles
+from meterlytics.operators import modeling, profiles
 from meterlytics.plans.demand_model import stored_model
 from meterlytics.sources.storage import job_folder
-from meterlytics.sources.tables import read_feed
+from meterlytics.sources.tables import read_feed, table_path
 from meterlytics.streaming import feed as S
 
-FEED_GLOB = "reading_feed.parquet"
-
 # Files per micro-batch: a large backlog is worked off in bounded batches.
 FILES_PER_TRIGGER = 1000
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return S.read_feed_stream(spark, folder, file_glob=FEED_GLOB, max_files_per_trigger=FILES_PER_TRIGGER)
+    return S.read_feed_stream(spark, table_path(folder, "reading_feed"), max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def _appended(spark: SparkSession, name: str, folder: str, stream: DataFrame) -> DataFrame:
@@ -53,8 +51,8 @@ def stream_feed_featured(spark: SparkSession, folder: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score each new message with the demand model stored from the folder's meter readings."""
     model = stored_model(spark, folder)
-    scored = model.transform(S.featured_messages(S.dedup_messages(_stream(spark, folder))))
-    stream = scored.select("msg_id", "meter_id", "ts", "active_power", "prediction")
+    messages = S.featured_messages(S.dedup_messages(_stream(spark, folder)))
+    stream = modeling.score(model, messages, ["msg_id", "meter_id", "ts", "active_power"])
     return _appended(spark, "stream_scoring", folder, stream)
 
 

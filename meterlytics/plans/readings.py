@@ -1,10 +1,9 @@
 """Featured readings and the consumption profiles and statistics built on them.
 
-The featured table is derived lazily from ``meter_readings``: one pruned scan,
-the sentinel filter pushed into it, one shuffle for the deduplication and one
-projection for the features. ``build_featured_readings`` also stores it as
-Parquet; the profile jobs aggregate the lazy plan directly, which Spark runs
-as scan -> partial aggregate -> shuffle -> final aggregate.
+The featured table is built from ``meter_readings`` once: one pruned scan, the
+sentinel filter pushed into it, one shuffle for the deduplication and one
+projection for the features. It is stored as Parquet under the version of its
+input files, and all other jobs read that table until the input changes.
 """
 
 from __future__ import annotations
@@ -14,33 +13,34 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlytics.operators import cleaning, profiles, statistics
-from meterlytics.sources.storage import job_folder
-from meterlytics.sources.tables import read_table
+from meterlytics.sources.storage import input_version, is_complete, job_folder, mark_complete
+from meterlytics.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 
 def raw_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "meter_readings", spread=True)
+    return read_table(spark, folder, "meter_readings")
 
 
-def featured(spark: SparkSession, folder: str) -> DataFrame:
-    """Lazy featured readings of ``folder``'s meter_readings."""
-    return cleaning.featured_readings(raw_readings(spark, folder))
+def readings_version(spark: SparkSession, folder: str) -> str:
+    return input_version(spark, table_path(folder, "meter_readings"))
 
 
-def write_featured(featured_df: DataFrame, path: str) -> None:
-    """Store a featured table as Parquet, replacing an earlier copy."""
-    featured_df.write.mode("overwrite").parquet(path)
+def featured(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored featured table of ``folder``'s present meter_readings, built first if there is none yet."""
+    path = f"{job_folder(spark, 'featured_readings', folder)}/{readings_version(spark, folder)}"
+    if not is_complete(spark, path):
+        log.info("building the featured table at %s", path)
+        cleaning.featured_readings(raw_readings(spark, folder)).write.mode("overwrite").parquet(f"{path}/rows")
+        mark_complete(spark, path)
+    return spark.read.parquet(f"{path}/rows")
 
 
 def build_featured_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the raw readings, build the featured table, store it and read it back."""
-    raw = raw_readings(spark, folder)
-    cleaning.validate_readings(raw)
-    path = f"{job_folder(spark, 'featured_readings', folder)}/featured"
-    write_featured(cleaning.featured_readings(raw), path)
-    return spark.read.parquet(path)
+    cleaning.validate_readings(raw_readings(spark, folder))
+    return featured(spark, folder)
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def timestamp_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def flagship_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """From raw readings to the mean active power per hour of day."""
-    return profiles.profile_hourly(featured(spark, folder))
+    return profiles.profile_hourly(cleaning.featured_readings(raw_readings(spark, folder)))
 
 
 def profile_hourly(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,9 @@ import hashlib
 import posixpath
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from meterlytics import __version__
 
@@ -39,6 +41,30 @@ def dataset_tag(folder: str) -> str:
     return f"{posixpath.basename(clean) or 'data'}-{digest}"
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """Short name for a table's present files: it changes when files are added, removed or rewritten.
+
+    Only the file listing is read, as a distributed table of one row per file.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    state = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime").cast("long"),
+                      F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr(tuple(state)).encode("utf-8")).hexdigest()[:12]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``mark_complete`` was called for ``path``."""
+    try:
+        return not spark.read.schema("done boolean").json(f"{path}/complete").isEmpty()
+    except AnalysisException:
+        return False
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that everything under ``path`` is written; done last, so a stopped job never counts."""
+    spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite").json(f"{path}/complete")
+
+
 def job_folder(spark: SparkSession, job: str, data_folder: str) -> str:
     """Folder for one job's outputs over one input folder.
 

@@ -1,12 +1,10 @@
 """Streaming operators and sinks for the smart-meter feed.
 
 The feed is read as a file stream with its declared schema. Redelivered
-messages are dropped with a watermark-bounded deduplication on ``msg_id``: the
-copies of a message are identical, arrival time included, and the feed is
-stored in arrival order, so state for a message can be evicted once the
-arrival-time watermark has passed it. Event-time lateness is a different
-matter: aggregates that must count late messages keep their groups without an
-event-time watermark, and the watermarked variant bounds its state by dropping
+messages are dropped by ``msg_id``. Files may come in any order and any time
+later, so every id stays in the deduplication state: keep that state in the
+RocksDB provider. Aggregates that must count late messages keep their groups
+without a watermark, and the watermarked variant bounds its state by dropping
 messages later than the watermark.
 
 Sinks:
@@ -28,23 +26,20 @@ from meterlytics import settings
 from meterlytics.functions.calendar import calendar_columns
 from meterlytics.sources.tables import FEED_SCHEMA
 
-DEDUP_DELAY = "1 day"
 
-
-def read_feed_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed folder ``path`` as a stream with the declared schema."""
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed at ``path``, one file or a folder of part files, as a stream with the declared schema."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    # Streams take a plain path for a folder. A pattern that matches this path alone allows a file as well.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def dedup_messages(feed: DataFrame, delay: str = DEDUP_DELAY, arrival: str = "arrival_time") -> DataFrame:
-    """Each msg_id once; state is kept for ``delay`` of arrival time."""
-    return feed.withWatermark(arrival, delay).dropDuplicatesWithinWatermark(["msg_id"])
+def dedup_messages(feed: DataFrame) -> DataFrame:
+    """Each msg_id once, however late and in whatever order its copies arrive."""
+    return feed.dropDuplicates(["msg_id"])
 
 
 def usable_power(df: DataFrame, target: str = settings.TARGET) -> DataFrame:

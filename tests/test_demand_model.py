@@ -104,9 +104,24 @@ def test_scoring_and_sample(spark, sf001, trained):
     assert scored.count() == R.featured(spark, sf001).count()
     sample = D.prediction_sample(spark, sf001)
     assert sample.count() == 1000 and sample.where("is_fallback").count() == 0
-    fallback = D.prediction_sample(spark, sf001, use_model=False)
+
+
+def test_without_stored_results(spark, sf001, monkeypatch, tmp_path):
+    monkeypatch.setattr(D, "model_folder", lambda *_: str(tmp_path))
+    fallback = D.prediction_sample(spark, sf001)
+    assert fallback.count() == 1000
     assert fallback.where("actual <> predicted OR NOT is_fallback").count() == 0
-    assert sorted(r.meter_id for r in fallback.collect()) == sorted(r.meter_id for r in sample.collect())
+    row = D.load_stored_metrics(spark, sf001).collect()
+    assert len(row) == 1 and set(row[0]) == {None}
+
+
+def test_constant_features_weigh_nothing_in_any_partitioning(spark):
+    # Made-up model rows: one year only, and one reading far outside the others.
+    rows = [(1, h % 24, 1 + h % 7, 1 + h % 12, 2021, h % 2, 99999.999 if h == 500 else 0.1 * (h % 24)) for h in range(2000)]
+    names = ["meter_id", *FEATS, "active_power"]
+    frame = spark.createDataFrame(rows, names).repartition(13)
+    got = {r.feature: r.weight for r in modeling.fit_group_models(frame, ["meter_id"]).collect()}
+    assert got["year"] == 0.0 and all(abs(v) < 1e6 for v in got.values())
 
 
 def test_reloaded_model_predicts_the_same(spark, sf001, tmp_path):

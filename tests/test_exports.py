@@ -37,7 +37,7 @@ def test_quarantine_reasons_and_resume(spark, sf001):
     reasons = {r.reason for r in X.quarantine(spark, out).select("reason").distinct().collect()}
     assert reasons <= {"blank", "comment", "field_count"} and "field_count" in reasons
     before = X.ingested_rows(spark, out).count()
-    # A rerun finds every batch in the manifest and neither loses nor repeats lines.
+    # A rerun finds every file ingested and neither loses nor repeats lines.
     X.ingest_meter_exports(spark, sf001)
     assert X.ingested_rows(spark, out).count() == before
 
@@ -46,29 +46,22 @@ def test_ingest_resumes_after_a_stop(spark, sf001, tmp_path, monkeypatch):
     lines = spark.read.parquet(os.path.join(sf001, "export_lines.parquet"))
     out = str(tmp_path / "ingest")
     full = str(tmp_path / "full")
-    X.ingest_lines(spark, lines, full, batches=6)
-    # Stop the run in its second job of two batches.
-    real = parse.classify_lines
-    calls = {"n": 0}
-
-    def stopping(df):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("stopped")
-        return real(df)
-
-    monkeypatch.setattr(X.exports, "classify_lines", stopping)
-    with pytest.raises(RuntimeError):
-        X.ingest_lines(spark, lines, out, batches=6, batches_per_job=2)
+    X.ingest_lines(spark, lines, full)
+    first = lines.where(F.xxhash64("file_name") % 2 == 0)
+    X.ingest_lines(spark, first, out)
+    real = X.exports.classify_lines
+    monkeypatch.setattr(X.exports, "classify_lines", lambda df: real(df).withColumn("line", F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception, match="stopped"):
+        X.ingest_lines(spark, lines, out)
     monkeypatch.undo()
-    assert len(X._completed_batches(spark, f"{out}/manifest", 6)) == 2
-    X.ingest_lines(spark, lines, out, batches=6, batches_per_job=2)
+    assert {r.file_name for r in X.ingested_rows(spark, out).select("file_name").distinct().collect()} <= {
+        r.file_name for r in first.select("file_name").distinct().collect()}
+    # The next run takes exactly the files that no finished run has.
+    X.ingest_lines(spark, lines, out)
     resumed = X.ingested_rows(spark, out)
     expected = X.ingested_rows(spark, full)
     assert resumed.count() == expected.count()
     assert resumed.exceptAll(expected).count() == 0
-    with pytest.raises(ValueError):
-        X.ingest_lines(spark, lines, out, batches=5)
 
 
 def test_meter_from_file_name(spark):
@@ -85,4 +78,4 @@ def test_no_readable_line_fails(spark, tmp_path):
     spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(
         str(folder / "export_lines.parquet"))
     with pytest.raises(ValueError):
-        X.ingest_meter_exports(spark, str(folder), batches=2)
+        X.ingest_meter_exports(spark, str(folder))

@@ -126,3 +126,20 @@ def test_watermark_drops_messages_later_than_it(spark, sf001, tmp_path):
     assert run() == {10: (1, 1.0), 20: (1, 2.0)}
     pq.write_table(pa.Table.from_pylist(late, schema=schema), str(feed_dir / "part-2.parquet"))
     assert run() == {10: (1, 1.0), 19: (1, 3.0), 20: (1, 2.0)}
+
+
+def test_late_files_in_any_order_lose_no_message(spark, sf001, tmp_path):
+    from meterlytics.streaming import feed as S
+
+    rows = spark.read.parquet(os.path.join(sf001, "reading_feed.parquet")).orderBy("arrival_time").limit(900)
+    wanted = rows.select("msg_id").distinct().count()
+    parts = rows.toPandas()
+    folder = tmp_path / "data" / "reading_feed.parquet"
+    # Newest messages come in the first file; each file is a micro-batch of its own.
+    for i, start in enumerate(range(675, -1, -225)):
+        ids = parts["msg_id"].iloc[start:start + 225].tolist()
+        rows.where(F.col("msg_id").isin(ids)).coalesce(1).write.mode("append").parquet(str(folder))
+        S.run_to_table(S.dedup_messages(S.read_feed_stream(spark, str(folder), max_files_per_trigger=1)),
+                       str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+        assert i or spark.read.parquet(str(tmp_path / "table")).count()
+    assert spark.read.parquet(str(tmp_path / "table")).count() == wanted

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from meterlytics.operators import cleaning
 from meterlytics.plans import readings as R
 
 
@@ -10,7 +11,7 @@ def physical(df) -> str:
 
 
 def test_featured_plan(spark, sf001):
-    plan = physical(R.featured(spark, sf001))
+    plan = physical(cleaning.featured_readings(R.raw_readings(spark, sf001)))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     # One shuffle by reading key for the deduplication (the round-robin spread is not keyed).
     assert plan.count("Exchange hashpartitioning") == 1

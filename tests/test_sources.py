@@ -1,4 +1,4 @@
-"""Table readers, scan spreading and the storage layout of job outputs."""
+"""Table readers and the storage layout of job outputs."""
 
 from __future__ import annotations
 
@@ -6,17 +6,7 @@ import os
 
 from meterlytics import __version__
 from meterlytics.sources import storage
-from meterlytics.sources.tables import METER_TABLES, read_feed, read_table, spread_small_scan
-
-
-def test_spread_only_under_partitioned_scans(spark):
-    target = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=target * 2)
-    assert spread_small_scan(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_small_scan(narrow)
-    assert spread.rdd.getNumPartitions() == target
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+from meterlytics.sources.tables import METER_TABLES, read_feed, read_table
 
 
 def test_readers(spark, sf0001):
@@ -33,3 +23,24 @@ def test_job_folders_are_versioned_and_per_input(spark):
     b = storage.job_folder(spark, "job", "/data/sf2/")
     assert a.startswith(os.path.join(root, "meterlytics", __version__, "job"))
     assert a != b and storage.job_folder(spark, "job", "/data/sf1/") == a
+
+
+def test_changed_readings_rebuild_the_featured_table(spark, sf0001, tmp_path):
+    from meterlytics.plans import readings
+
+    table = str(tmp_path / "meter_readings.parquet")
+    rows = spark.read.parquet(os.path.join(sf0001, "meter_readings.parquet"))
+    rows.where("line_no % 2 = 0").write.parquet(table)
+    first = readings.featured(spark, str(tmp_path))
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert readings.readings_version(spark, str(tmp_path)) == readings.readings_version(spark, str(tmp_path))
+    before = first.count()
+    rows.where("line_no % 2 = 1").write.mode("append").parquet(table)
+    assert readings.featured(spark, str(tmp_path)).count() > before
+
+
+def test_typed_measures_are_cast(spark):
+    from meterlytics.operators.cleaning import cast_measures
+
+    typed = spark.createDataFrame([(0.0005,), (12345678.5,)], "active_power double")
+    assert [r[0] for r in cast_measures(typed).collect()] == [0.0005, 12345678.5]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.llm.divergence import quality_rules
+from meterlytics.llm.language_model import backoff_scores
 from meterlytics.llm.mixing import mix_sources
 from meterlytics.llm.near_duplicates import near_duplicates
 from meterlytics.llm.packing import pack_documents
@@ -82,3 +83,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 1,024 tokens."""
     return pack_documents(table(spark, folder, "documents"), tokenizer_spec("byte_bpe_50k.json"), True, END_ID,
                           SEQUENCE_TOKENS)
+
+
+def likely_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under the token-pair counts of the whole corpus."""
+    return backoff_scores(table(spark, folder, "documents"), tokenizer_spec("word_bpe_49k.json"), False, END_ID)

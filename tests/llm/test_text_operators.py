@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterlytics.llm.divergence import quality_rules
+from meterlytics.llm.language_model import BACKOFF, backoff_scores
 from meterlytics.llm.mixing import mix_sources, mixed_documents, source_targets, split_quotas
 from meterlytics.llm.near_duplicates import near_duplicates
 from meterlytics.llm.packing import best_fit, fewest_sequences, pack_documents
@@ -173,3 +174,21 @@ def test_empty_tables(spark, documents, tmp_path):
     assert mix_sources(empty, (1,)).count() == pack_documents(empty, spec, False, 2).count() == 0
     write_token_files(empty, str(tmp_path / "none"), spec, False, 2)
     assert token_index(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_backoff_scores(documents, rows):
+    spec = tokenizer_spec("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_str(spec)
+    texts = {r[0]: [2, *tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2] for r in rows}
+    pairs = Counter(p for t in texts.values() for p in zip(t, t[1:]))
+    first, second = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        first[a] += n
+        second[b] += n
+    total = sum(pairs.values())
+    got = {r.doc_id: r for r in backoff_scores(documents, spec, False, 2).collect()}
+    assert set(got) == set(texts)
+    for i, t in texts.items():
+        want = sum(np.log(pairs[p] / first[p[0]] if pairs[p] > 1 else BACKOFF * second[p[1]] / total) for p in zip(t, t[1:]))
+        assert got[i].n_tokens == len(t) - 1 and got[i].log_score == pytest.approx(want)
+    assert backoff_scores(documents.limit(0), spec, False, 2).count() == 0

@@ -6,6 +6,8 @@ only on the words, and agree on every executor.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +46,13 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def _return_memory() -> None:
+    """Hand freed memory back to the system, where the executor's JVM shares it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices of bounded text size; a longer text is a slice of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
@@ -52,4 +61,5 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
         yield slice(start, stop)
+        _return_memory()
         start = stop

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Most letter or punctuation parts that a worker process remembers, about 200 bytes each.
-KNOWN_PARTS = 500_000
+KNOWN_PARTS = 900_000
 
 _LETTERS = rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?![\x80-\xff])"
 _PARTS = re.compile(rb"[\x20\x09-\x0D]*+(?:" + _LETTERS + rb"|[^\x20\x09-\x0D]+)|[\x20\x09-\x0D]+")

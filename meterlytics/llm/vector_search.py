@@ -96,7 +96,7 @@ def _bounds(pivots: np.ndarray, cells: list):
                 home = pivot == part.column(3).to_numpy()[:, None]
                 which, to = np.nonzero((bound >= part.column(2).to_numpy()[:, None]) & ~home)
                 picked = part.select([0, 1, 2]).take(pa.array(which))
-                yield pa.record_batch([*picked.columns, pa.array(cell[to])], ["query_id", "vector", "least", "cell"])
+                yield pa.record_batch([*picked.columns, pa.array(cell[to].astype(np.int32))], ["query_id", "vector", "least", "cell"])
     return run
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from meterlytics.llm import vector_search
 from meterlytics.llm.chat import format_conversations, read_loss, read_turns
 from meterlytics.llm.vector_search import top_k
 
@@ -27,7 +29,10 @@ def test_chat_round_trip(spark):
     assert format_conversations(frame.limit(0)).count() == 0
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [2048, 20])
+def test_top_k_equals_brute_force(spark, monkeypatch, block):
+    # Small blocks give many pivots and annuli.
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", block)
     rng = np.random.default_rng(5)
     base = rng.integers(-20, 20, (900, 6)).astype(float)
     base[300:600] = base[300]

@@ -96,9 +96,9 @@ def featured_by_batch(raw: DataFrame, batch: str = "batch_day",
     return featured_readings(raw, key=[batch, *key])
 
 
-def latest_batch_rows(changes: DataFrame, batch: str = "batch_day",
+def latest_batch_rows(rows: DataFrame, order: Sequence[str] = ("batch_day", "run"),
                       key: Sequence[str] = settings.READING_KEY) -> DataFrame:
-    """Per reading key, the featured row of the latest batch that yields one."""
-    rest = [c for c in changes.columns if c not in (batch, *key)]
-    latest = F.max(F.struct(F.col(batch).alias(batch), *[F.col(c) for c in rest]))
-    return changes.groupBy(*key).agg(latest.alias("_r")).select(*key, *[F.col("_r")[c].alias(c) for c in rest])
+    """Per reading key, the featured row of the latest batch that yields one, as its latest merge run left it."""
+    rest = [c for c in rows.columns if c not in (*order, *key)]
+    latest = F.max(F.struct(*order, *rest)).alias("_latest")
+    return rows.groupBy(*key).agg(latest).select(*key, *[F.col("_latest")[c].alias(c) for c in (*rest, *order)])

@@ -5,17 +5,19 @@ meter and instant give the corrected table, which is stored next to a
 quarantine of the ignored corrections (with their reason).
 
 Daily batches: newly loaded readings are grouped by the UTC day they were
-ingested. Each merge run features its pending batches (each batch on its own
-rows), writes them as one folder of a change log with the batch day as a
-column, and records the days in a manifest. The current table is the latest
-batch's row per reading key. A stopped run commits nothing and a restart
-skips recorded days; a day merged twice yields identical rows, so the current
-table does not change.
+ingested. A merge run features each new or grown batch on its own rows, and
+writes anew only those reading months of the stored table that the batches
+touch. A small record, written last, names the folder of every month and the
+merged batches: it switches readers to the new table. A stopped run leaves no
+record, so the next one takes its batches again, and merging a batch twice
+changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,53 +50,95 @@ def corrected_profile_hourly(spark: SparkSession, folder: str) -> DataFrame:
             .orderBy("hour"))
 
 
-MANIFEST_SCHEMA = "batch_day date"
+RECORD_SCHEMA = ("run int, months array<struct<month: string, path: string>>, "
+                 "batches array<struct<batch_day: date, readings: bigint>>")
+FEATURED_SCHEMA = ("meter_id bigint, date_str string, time_str string, active_power double, reactive_power double, "
+                   "voltage double, intensity double, ts timestamp_ntz, hour int, day_of_week int, month int, year int, "
+                   "day_of_month int, is_peak int, season string")
 
 
-def _merged_batches(spark: SparkSession, manifest: str) -> set:
+def _last_record(spark: SparkSession, out: str) -> tuple[int, dict[str, str], dict[dt.date | None, int]]:
+    """Number of the last finished run, the folder of each stored month, and the readings of each merged batch."""
     try:
-        return {r["batch_day"] for r in spark.read.schema(MANIFEST_SCHEMA).json(manifest).collect()}
+        last = spark.read.schema(RECORD_SCHEMA).json(f"{out}/runs").orderBy(F.desc("run")).first()
     except AnalysisException:
-        return set()
+        last = None
+    if last is None:
+        return 0, {}, {}
+    return last["run"], dict(map(tuple, last["months"])), dict(map(tuple, last["batches"]))
+
+
+def merged_batches(spark: SparkSession, out: str) -> dict[dt.date | None, int]:
+    """Merged ingestion days with their number of raw readings; None stands for readings without a load time."""
+    return _last_record(spark, out)[2]
+
+
+def _of_days(raw: DataFrame, days: list[dt.date | None]) -> DataFrame:
+    """Readings ingested on the given UTC days, with ``batch_day``; the range of days reaches the scan."""
+    known = [d for d in days if d is not None]
+    batch_day, wanted = C.utc_day("ingested_at"), F.lit(False)
+    if known:
+        start, stop = (F.timestamp_seconds(F.lit((d - dt.date(1970, 1, 1)).days * 86_400))
+                       for d in (min(known), max(known) + dt.timedelta(days=1)))
+        wanted = (F.col("ingested_at") >= start) & (F.col("ingested_at") < stop) & batch_day.isin(*known)
+    if None in days:
+        wanted = wanted | F.col("ingested_at").isNull()
+    return raw.where(wanted).withColumn("batch_day", batch_day)
+
+
+def _merge_days(spark: SparkSession, batches: DataFrame, out: str, run: int, months: dict[str, str]) -> dict[str, str]:
+    """Write the months that ``batches`` touch, merged with their stored rows; return the folder of every month."""
+    path = f"{out}/table/{uuid.uuid4().hex}"
+    month = F.format_string("%04d-%02d", "year", "month")
+    rows = C.featured_by_batch(batches).withColumn("run", F.lit(run))
+    if months:
+        rows.write.parquet(f"{path}/batches")
+        rows = spark.read.parquet(f"{path}/batches")
+        touched = {r[0] for r in rows.select(month).distinct().collect()} & months.keys()
+        if touched:
+            rows = rows.unionByName(spark.read.parquet(*(months[m] for m in sorted(touched))))
+    (C.latest_batch_rows(rows).withColumn("reading_month", month).hint("rebalance", "reading_month")
+     .write.partitionBy("reading_month").parquet(f"{path}/months"))
+    try:
+        written = spark.read.parquet(f"{path}/months").select(F.col("reading_month").cast("string")).distinct().collect()
+    except AnalysisException:
+        # Without a valid reading there is no month, and no file to take a schema from.
+        written = []
+    return months | {r[0]: f"{path}/months/reading_month={r[0]}" for r in written}
 
 
 def merge_batches(spark: SparkSession, raw: DataFrame, out: str, days_per_job: int | None = None) -> None:
-    """Merge every unmerged ingestion day of ``raw`` into the change log under ``out``.
-
-    By default all pending days go through one job: it writes a run folder
-    named by the number of days merged before it (so a retried job replaces
-    its own folder), and the days it wrote are then read back from that folder
-    and recorded. With ``days_per_job`` the pending days are listed first and
-    merged in day order, that many per job. A day is merged once, so run it
-    on ingestion days that are complete.
+    """Merge every ingestion day of ``raw`` that is new, or has grown since its merge, into the table under ``out``.
+
+    Only the load times are read of all rows; other columns are read for the days to merge.
+    By default these go through one run. With ``days_per_job`` they are merged in day
+    order, that many per run, and a stopped job resumes at the first unmerged one.
+    The lists that reach the driver have a row per calendar day or month.
     """
-    manifest = f"{out}/manifest"
-    batched = raw.withColumn("batch_day", C.utc_day("ingested_at"))
-    done = _merged_batches(spark, manifest)
-    pending_rows = batched.where(~F.col("batch_day").isin(*done)) if done else batched
-    if days_per_job is None:
-        run = f"{out}/changes/run=after-{len(done):06d}"
-        C.featured_by_batch(pending_rows).write.mode("overwrite").parquet(run)
-        written = spark.read.parquet(run).select("batch_day").distinct()
-        written.coalesce(1).write.mode("append").json(manifest)
-        log.info("merged all pending ingestion days after %s recorded ones", len(done))
-        return
-    days = sorted(r["batch_day"] for r in pending_rows.select("batch_day").distinct().collect())
-    for i in range(0, len(days), days_per_job):
-        chunk = days[i:i + days_per_job]
-        part = pending_rows.where(F.col("batch_day").between(chunk[0], chunk[-1]))
-        run = f"{chunk[0].isoformat()}_{chunk[-1].isoformat()}"
-        C.featured_by_batch(part).write.mode("overwrite").parquet(f"{out}/changes/run={run}")
-        spark.createDataFrame([(d,) for d in chunk], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(manifest)
+    run, months, merged = _last_record(spark, out)
+    loaded = {r["batch_day"]: r["count"]
+              for r in raw.groupBy(C.utc_day("ingested_at").alias("batch_day")).count().collect()}
+    days = sorted((d for d, n in loaded.items() if n > merged.get(d, 0)), key=lambda d: d or dt.date.min)
+    size = days_per_job or len(days) or 1
+    for i in range(0, len(days), size):
+        chunk, run = days[i:i + size], run + 1
+        months = _merge_days(spark, _of_days(raw, chunk), out, run, months)
+        merged |= {d: loaded[d] for d in chunk}
+        spark.createDataFrame([(run, list(months.items()), list(merged.items()))], RECORD_SCHEMA) \
+            .coalesce(1).write.mode("append").json(f"{out}/runs")
         log.info("merged %s ingestion days up to %s", len(chunk), chunk[-1])
 
 
 def current_table(spark: SparkSession, out: str) -> DataFrame:
-    """The merged featured table: per reading key, the row of the latest merged batch."""
-    return C.latest_batch_rows(spark.read.parquet(f"{out}/changes").drop("run"))
+    """The stored featured table after the last finished run."""
+    months = _last_record(spark, out)[1]
+    if not months:
+        return spark.createDataFrame([], FEATURED_SCHEMA)
+    return spark.read.parquet(*months.values()).drop("batch_day", "run")
 
 
 def upsert_featured_readings(spark: SparkSession, folder: str, days_per_job: int | None = None) -> DataFrame:
+    """Merge the newly loaded readings into the stored featured table, newest batch first, and return it."""
     out = job_folder(spark, "featured_upserts", folder)
     merge_batches(spark, raw_readings(spark, folder), out, days_per_job)
     return current_table(spark, out)

@@ -88,7 +88,55 @@ def test_upsert_resumes_after_a_stop(spark, sf0001, tmp_path, monkeypatch):
     with pytest.raises(RuntimeError):
         P.merge_batches(spark, raw, out, days_per_job=400)
     monkeypatch.undo()
-    assert len(P._merged_batches(spark, f"{out}/manifest")) == 400
+    assert len(P.merged_batches(spark, out)) == 400
     P.merge_batches(spark, raw, out, days_per_job=400)
     resumed, expected = P.current_table(spark, out), P.current_table(spark, full)
     assert resumed.exceptAll(expected).count() == 0 and expected.exceptAll(resumed).count() == 0
+
+
+def _same(left, right):
+    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
+def test_late_rows_of_a_merged_day_count(spark, sf0001, tmp_path):
+    raw = R.raw_readings(spark, sf0001)
+    fullest = raw.groupBy(C.utc_day("ingested_at").alias("d")).count().orderBy(F.desc("count"), "d").first()["d"]
+    late = (C.utc_day("ingested_at") == F.lit(fullest)) & (F.xxhash64("meter_id", "date_str", "time_str") % 2 == 0)
+    assert not raw.where(late).isEmpty()
+    P.merge_batches(spark, raw.where(~late), str(tmp_path / "late"))
+    P.merge_batches(spark, raw, str(tmp_path / "late"))
+    P.merge_batches(spark, raw, str(tmp_path / "full"))
+    assert _same(P.current_table(spark, str(tmp_path / "late")), P.current_table(spark, str(tmp_path / "full")))
+
+
+def test_days_without_valid_rows_are_recorded(spark, sf0001, tmp_path):
+    raw = R.raw_readings(spark, sf0001)
+    first = raw.agg(F.min(C.utc_day("ingested_at"))).first()[0]
+    # Made up for the test: a day on which every meter failed to read.
+    failed = raw.where(C.utc_day("ingested_at") == F.lit(first)).withColumn("active_power", F.lit("?"))
+    out = str(tmp_path / "failed")
+    P.merge_batches(spark, failed, out)
+    assert list(P.merged_batches(spark, out)) == [first]
+    assert P.current_table(spark, out).isEmpty()
+
+
+def test_a_stop_before_the_record_changes_nothing(spark, sf0001, tmp_path, monkeypatch):
+    raw = R.raw_readings(spark, sf0001)
+    out = str(tmp_path / "switch")
+    middle = sorted(r[0] for r in raw.select(C.utc_day("ingested_at")).distinct().collect())[200]
+    P.merge_batches(spark, raw.where(C.utc_day("ingested_at") <= F.lit(middle)), out)
+    before = P.current_table(spark, out)
+    real = P._merge_days
+
+    def stopping(*args):
+        real(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(P, "_merge_days", stopping)
+    with pytest.raises(RuntimeError):
+        P.merge_batches(spark, raw, out)
+    monkeypatch.undo()
+    assert _same(P.current_table(spark, out), before)
+    P.merge_batches(spark, raw, out)
+    P.merge_batches(spark, raw, str(tmp_path / "full"))
+    assert _same(P.current_table(spark, out), P.current_table(spark, str(tmp_path / "full")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlytics.llm.steps import materialise
+from meterlytics.llm.steps import materialise, release_unused
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -45,3 +45,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
         seen = state
         edges = materialise(_small_star(_large_star(edges)))
+        release_unused(edges.sparkSession)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.sources.storage import storage_root
@@ -25,3 +25,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     storage_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files and checkpoints that no plan refers to any more.
+
+    Spark does so only after a garbage collection of its driver, which a long loop over small
+    tables may not cause before executors' disks fill up.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -7,14 +7,16 @@
    bin copies a full one that a fixed random sequence picks (optimal
    densification).
 3. Runs of bins are hashed into buckets. Classes of one bucket are candidates,
-   but only along a star: members are paired with a few randomly picked
-   centres, so a bucket of n members gives a multiple of n pairs, never n^2.
+   but only along a star around the member that meets most others over all its buckets,
+   usually the text that the others were copied from. A bucket of n members gives n - 1
+   pairs, never n^2, and the buckets of one group mostly share their centre.
 4. Each set also has a parity sketch: a bit per hash value that its shingles flip. Two sketches
    differ in no more bits than the sets differ in shingles, so a pair whose sketches are
    too far apart is dropped without loss.
 5. Candidates are confirmed on their full shingle sets, and connected components
-   join the confirmed links. Buckets that still hold several components get new
-   centres for the members outside their main component, until a round finds no further link.
+   join the confirmed links. In buckets that still hold several components, the members outside
+   the main one are paired with members of the main and of a few random components, there and
+   in the bucket's splits by other bands, until a round finds no further link.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -36,6 +38,8 @@ BANDS = 24
 BAND_ROWS = 5
 CENTRES = 8
 PARITY_BITS = 1024
+#: Other bands by which each crowded bucket is split again per round.
+SPLITS = 3
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -109,39 +113,79 @@ def _sets(size: int):
     return run
 
 
-def _star_pairs(members: DataFrame, centres: int, attempt: int, percent: int) -> DataFrame:
-    """Pairs of the members outside their bucket's main component with up to ``centres`` random other members.
+def _star_pairs(members: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Pair every member of a bucket with the one that has most ``meetings``.
 
-    ``members``: bucket, doc_id, n_shingles, parity, component, and weight, the size of the
-    component; the largest is the main one. Pairs whose set sizes or parity sketches
-    rule out the similarity are left out.
+    ``members``: bucket, doc_id; ``meetings``: doc_id, meetings.
     """
-    picks = [F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(attempt * centres + i)).alias("turn"),
-                            "doc_id", "n_shingles", "component", "parity")) for i in range(centres)]
-    stars = (members.groupBy("bucket")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.max(F.struct("weight", "component"))["component"].alias("main"), F.array(*picks).alias("centres"))
-             .where("low < high").select("bucket", "main", "centres"))
-    apart = F.aggregate(F.zip_with("parity", "centre.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                        lambda total, bits: total + bits)
+    centres = (members.join(meetings, "doc_id").groupBy("bucket")
+               .agg(F.max(F.struct("meetings", "doc_id"))["doc_id"].alias("b")))
+    return (members.join(centres, "bucket").where("doc_id != b")
+            .select(F.col("doc_id").alias("a"), "b").distinct())
+
+
+def _open_members(members: DataFrame, prints: DataFrame, attempt: int) -> DataFrame:
+    """Members of buckets that hold several components, with their set size, parity sketch and ``keys``.
+
+    Keys are the bucket itself and its splits by the member's keys of random other bands. A
+    passage that many texts hold crowds a bucket; in its splits similar texts meet among few.
+    """
+    splits = [F.xxhash64("bucket", F.get("buckets", F.pmod(F.xxhash64("bucket", F.lit(attempt * SPLITS + i)),
+                                                           F.size("buckets")).cast("int"))) for i in range(SPLITS)]
+    mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("bucket"))
+    return (members.join(mixed, "bucket").join(prints.select("doc_id", "n_shingles", "parity", "buckets"), "doc_id")
+            .withColumn("keys", F.array("bucket", *splits)).drop("buckets"))
+
+
+def _cross_pairs(members: DataFrame, centres: int, attempt: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components (``component, other``) that share a key.
+
+    Members outside the key's main component meet one member of the main component and one
+    each of up to ``centres`` random components. Impossible pairs are left out before any shuffle.
+    """
+    members = members.withColumn("bucket", F.explode("keys"))
+    centre = F.struct("component", "doc_id", "n_shingles", "parity")
+    parts = (members.groupBy("bucket", "component")
+             .agg(F.count("*").alias("n"), F.min_by(centre, F.xxhash64("doc_id", "bucket", F.lit(attempt))).alias("centre")))
+    picks = [F.min_by("centre", F.xxhash64("component", "bucket", F.lit(attempt * centres + i))) for i in range(centres)]
+    stars = (parts.groupBy("bucket").agg(F.max_by("centre", F.struct("n", "component")).alias("main"),
+                                         F.array(*picks).alias("others"))
+             .select("bucket", F.col("main.component").alias("main"),
+                     F.array_distinct(F.concat(F.array("main"), "others")).alias("centres")))
     return (members.join(stars, "bucket").where("component != main")
-            .select("doc_id", "n_shingles", "component", "parity", F.explode(F.array_distinct("centres")).alias("centre"))
+            .select("doc_id", "component", "n_shingles", "parity", F.explode("centres").alias("centre"))
             .where(F.col("component") != F.col("centre.component"))
-            .where(100 * F.least("n_shingles", "centre.n_shingles")
-                   >= percent * F.greatest("n_shingles", "centre.n_shingles"))
-            .where((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("centre.n_shingles")))
-            .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
+            .where(_possible("n_shingles", "parity", "centre.n_shingles", "centre.parity", percent))
+            .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"),
+                    "component", F.col("centre.component").alias("other"))
             .distinct())
 
 
+def _possible(size: str, parity: str, other_size: str, other_parity: str, percent: int) -> Column:
+    """Whether set sizes and parity sketches allow the similarity."""
+    apart = F.aggregate(F.zip_with(parity, other_parity, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, bits: total + bits)
+    return ((100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
+            & ((100 + percent) * apart <= (100 - percent) * (F.col(size) + F.col(other_size))))
+
+
+def _possible_pairs(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that set sizes and parity sketches do not rule out."""
+    for c in "ab":
+        pairs = pairs.join(prints.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"{c}_size"),
+                                         F.col("parity").alias(f"{c}_parity")), c)
+    return pairs.where(_possible("a_size", "a_parity", "b_size", "b_parity", percent)).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets reach the similarity."""
-    left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", common.alias("common"), (F.size("a_set") + F.size("b_set")).alias("total"))
+    """Pairs ``a, b`` whose full shingle sets reach the similarity."""
+    for c in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")), c)
+    return (pairs.withColumns({"common": F.size(F.array_intersect("a_set", "b_set")),
+                               "total": F.size("a_set") + F.size("b_set")})
             .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
-            .select("a", "b"))
+            .drop("a_set", "b_set", "common", "total"))
 
 
 def near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity: float = 0.8,
@@ -165,27 +209,28 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity: flo
     classes = materialise(prints.where("n_shingles > 0").groupBy("digest")
                           .agg(F.min(F.struct("doc_id", "n_shingles", "buckets", "parity")).alias("first"))
                           .select("digest", "first.*"))
-    members = classes.select("doc_id", "n_shingles", "parity", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = classes.select("doc_id", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialise(members.join(shared, "bucket"))
-    candidates = small_side(materialise(members.select("doc_id").distinct()))
-    sets = materialise(texts.join(candidates, "doc_id", "left_semi")
+    meetings = materialise(members.groupBy("doc_id").agg(F.sum("n").alias("meetings")))
+    members = members.select("bucket", "doc_id", F.col("doc_id").alias("component"))
+    sets = materialise(texts.join(small_side(meetings.select("doc_id")), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"])
                        .mapInArrow(_sets(shingle_size), "doc_id long, shingles array<long>"))
 
-    found = materialise(_confirmed(_star_pairs(
-        members.withColumns({"component": F.col("doc_id"), "weight": F.lit(1)}), 1, 0, percent), sets, percent))
-    links, attempt = found, 0
-    groups = connected_components(links)
-    while not found.isEmpty():
+    pairs = _possible_pairs(_star_pairs(members, meetings), classes, percent)
+    merged = groups = connected_components(_confirmed(pairs, sets, percent))
+    attempt = 0
+    while not merged.isEmpty():
         attempt += 1
-        sizes = groups.groupBy("component").agg(F.count("*").alias("weight"))
-        labelled = (members.join(groups, members.doc_id == groups.node, "left")
-                    .select("bucket", "doc_id", "n_shingles", "parity", F.coalesce("component", "doc_id").alias("component"))
-                    .join(sizes, "component", "left").fillna(0, ["weight"]))
-        found = materialise(_confirmed(_star_pairs(labelled, centres, attempt, percent), sets, percent))
-        links = groups.toDF("a", "b").union(found)
-        groups = connected_components(links)
+        roots = merged.toDF("component", "root")
+        root = F.coalesce("root", "component").alias("component")
+        members = members.join(roots, "component", "left").select("bucket", "doc_id", root)
+        members = materialise(_open_members(members, classes, attempt))
+        pairs = _cross_pairs(members, centres, attempt, percent)
+        merged = connected_components(_confirmed(pairs, sets, percent).select("component", "other"))
+        roots = merged.toDF("component", "root")
+        groups = materialise(groups.join(roots, "component", "left").select("node", root).union(merged))
     labels = (classes.join(groups, classes.doc_id == groups.node, "left")
               .select("digest", F.coalesce("component", "doc_id").alias("component_id")))
     return (prints.join(labels, "digest", "left")

@@ -17,6 +17,9 @@
    join the confirmed links. In buckets that still hold several components, the members outside
    the main one are paired with members of the main and of a few random components, there and
    in the bucket's splits by other bands, until a round finds no further link.
+6. What such random meetings miss is found exactly. Texts of buckets that still hold several
+   components are joined on their rarest shingles: two sets of the wanted similarity always
+   share one of them (prefix filter).
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from xxhash import xxh3_128_digest
 
 from meterlytics.llm.components import connected_components
 from meterlytics.llm.shingles import window_hashes, word_hashes
-from meterlytics.llm.steps import materialise, small_side
+from meterlytics.llm.steps import materialise, release_unused, small_side
 
 BANDS = 24
 BAND_ROWS = 5
@@ -40,6 +43,8 @@ CENTRES = 8
 PARITY_BITS = 1024
 #: Other bands by which each crowded bucket is split again per round.
 SPLITS = 3
+#: Cells in which shingles are counted to tell rare ones from common ones (a power of two).
+CELLS = 1 << 20
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -162,6 +167,53 @@ def _cross_pairs(members: DataFrame, centres: int, attempt: int, percent: int) -
             .distinct())
 
 
+def _rarest(counts: np.ndarray, percent: int):
+    """Of each set, the rarest shingles, so many that similar sets share at least one.
+
+    Sets of ``n`` shingles have ``percent`` of them in common with any similar set. In one order
+    for all sets, the first of the common ones thus stands among the other shingles and one more.
+    Any order is right; rare ones first give few candidates. A shingle alone in its cell is in no other set.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picked = []
+            for shingles in batch.column(1):
+                own = shingles.values.to_numpy()
+                seen = counts[own & (CELLS - 1)]
+                first = np.lexsort((own, seen))[:len(own) + 1 - -(-percent * len(own) // 100)]
+                picked.append(own[first[seen[first] > 1]])
+            yield pa.record_batch([batch.column(0), pa.array(picked, pa.list_(pa.int64()))], ["doc_id", "rarest"])
+    return run
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a, b`` of different components among ``members`` that can be similar.
+
+    Members outside a shingle's main component meet all others that have it among their rarest.
+    """
+    members = materialise(members.select("doc_id", "component", "n_shingles", "parity").dropDuplicates(["doc_id"]))
+    sets = sets.join(small_side(members.select("doc_id")), "doc_id", "left_semi")
+    cells = (sets.select(F.explode("shingles").alias("shingle"))
+             .groupBy(F.col("shingle").bitwiseAND(CELLS - 1).alias("cell")).agg(F.count("*").alias("n")).toArrow())
+    counts = np.zeros(CELLS, np.int64)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    rarest = materialise(sets.select("doc_id", "shingles")
+                         .mapInArrow(_rarest(counts, percent), "doc_id long, rarest array<long>")
+                         .join(members.select("doc_id", "component"), "doc_id")
+                         .select("doc_id", "component", F.explode("rarest").alias("shingle")))
+    mains = (rarest.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+             .groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+             .where("parts > 1").select("shingle", "main"))
+    met = materialise(rarest.join(mains, "shingle").join(members.drop("component"), "doc_id"))
+    a, b = met.where("component != main").alias("a"), met.alias("b")
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+                   & ((F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id")))
+                   & _possible("a.n_shingles", "a.parity", "b.n_shingles", "b.parity", percent))
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"),
+                    F.col("a.component").alias("component"), F.col("b.component").alias("other"))
+            .distinct())
+
+
 def _possible(size: str, parity: str, other_size: str, other_parity: str, percent: int) -> Column:
     """Whether set sizes and parity sketches allow the similarity."""
     apart = F.aggregate(F.zip_with(parity, other_parity, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
@@ -220,8 +272,8 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity: flo
 
     pairs = _possible_pairs(_star_pairs(members, meetings), classes, percent)
     merged = groups = connected_components(_confirmed(pairs, sets, percent))
-    attempt = 0
-    while not merged.isEmpty():
+    attempt, searching = 0, True
+    while searching:
         attempt += 1
         roots = merged.toDF("component", "root")
         root = F.coalesce("root", "component").alias("component")
@@ -229,6 +281,11 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity: flo
         members = materialise(_open_members(members, classes, attempt))
         pairs = _cross_pairs(members, centres, attempt, percent)
         merged = connected_components(_confirmed(pairs, sets, percent).select("component", "other"))
+        searching = not merged.isEmpty()
+        if not searching:
+            release_unused(documents.sparkSession)
+            pairs = _remaining_pairs(members, sets, percent)
+            merged = connected_components(_confirmed(pairs, sets, percent).select("component", "other"))
         roots = merged.toDF("component", "root")
         groups = materialise(groups.join(roots, "component", "left").select("node", root).union(merged))
     labels = (classes.join(groups, classes.doc_id == groups.node, "left")

@@ -192,3 +192,19 @@ def test_backoff_scores(documents, rows):
         want = sum(np.log(pairs[p] / first[p[0]] if pairs[p] > 1 else BACKOFF * second[p[1]] / total) for p in zip(t, t[1:]))
         assert got[i].n_tokens == len(t) - 1 and got[i].log_score == pytest.approx(want)
     assert backoff_scores(documents.limit(0), spec, False, 2).count() == 0
+
+
+def test_near_duplicates_in_crowded_buckets(spark):
+    # Made-up texts on one template, most of them too different from each other; every fifth has one near copy.
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(60)]
+    texts = []
+    for i in range(400):
+        text = template + [f"own{i}x{k}" for k in range(20)]
+        texts.append(" ".join(text))
+        if i % 5 == 0:
+            text[rng.randrange(62, 78)] = "changed"
+            texts.append(" ".join(text))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(frame, 4, bands=6, band_rows=1, centres=1).collect()}
+    assert got == {i: i - (" changed" in t) for i, t in enumerate(texts)}

@@ -27,9 +27,11 @@ from meterlytics.sources.storage import job_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject; all of them if none has a label to learn from."""
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     model = fit_quality_model(docs, labels)
+    if model is None:
+        return docs
     return score_quality(docs, model, carry=docs.columns).where(F.col("score") >= GOOD_SCORE).select("carried.*")
 
 

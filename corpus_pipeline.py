@@ -26,6 +26,21 @@ from meterlytics.llm.tokens import tokenizer_spec
 from meterlytics.sources.storage import job_folder
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """One row of each id, with a text if any has one; rows without an id all stay.
+
+    Only rows whose id repeats are grouped, so the other texts are not shuffled.
+    """
+    repeated = materialise(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+                           .where("n > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    repeated = small_side(repeated)
+    row = F.max(F.struct("text", F.struct(*docs.columns).alias("row")))["row"].alias("row")
+    first = materialise(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(row).select("row.*"))
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(first)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier does not reject; all of them if none has a label to learn from."""
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
@@ -36,7 +51,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
+    """One document, the one with the smallest id, of each group of near duplicates; one row of each id."""
+    docs = one_row_per_id(docs)
     copies = materialise(near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
     return docs.join(small_side(copies), "doc_id", "left_anti").select(*docs.columns)
 
@@ -51,7 +67,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the target mix of sources, a row per copy taken, shuffled within shards."""
+    """Documents in the target mix of sources, a row per copy taken, shuffled within shards.
+
+    Rows that repeat an id count once.
+    """
+    docs = one_row_per_id(docs)
     return mixed_documents(docs, mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS))
 
 

@@ -117,14 +117,15 @@ def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
     shift = (F.col("start") - F.col("source_start")).alias("shift")
     return (placed.groupBy("anchor", "doc_id", "source_id", shift)
             .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n_edges")).alias("stop"),
-                 F.sum("n_edges").alias("n_edges"), F.collect_set("start").alias("starts"))
-            # A path that comes back to its anchor leaves gaps: keep its edges apart.
-            .withColumn("at", F.explode(F.when(F.col("stop") - F.col("start") == F.col("n_edges"), F.array("start"))
-                                        .otherwise(F.col("starts"))))
-            .select("doc_id", F.col("at").alias("start"),
-                    (F.when(F.col("stop") - F.col("start") == F.col("n_edges"), F.col("n_edges")).otherwise(1)
-                     + window - 1).cast("int").alias("n_words"),
-                    "source_id", (F.col("at") - F.col("shift")).alias("source_start")))
+                 # A set, as rows that repeat a document bring the same parts again.
+                 F.collect_set(F.struct("start", "n_edges")).alias("parts"))
+            .withColumn("whole", F.struct("start", (F.col("stop") - F.col("start")).alias("n_edges")))
+            .withColumn("n_edges", F.aggregate("parts", F.lit(0), lambda total, part: total + part["n_edges"]))
+            # A path that comes back to its anchor leaves gaps: keep its parts apart.
+            .withColumn("part", F.explode(F.when(F.col("whole.n_edges") == F.col("n_edges"), F.array("whole"))
+                                          .otherwise(F.col("parts"))))
+            .select("doc_id", "part.start", (F.col("part.n_edges") + window - 1).cast("int").alias("n_words"),
+                    "source_id", (F.col("part.start") - F.col("shift")).alias("source_start")))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:

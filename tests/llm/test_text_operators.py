@@ -208,3 +208,13 @@ def test_near_duplicates_in_crowded_buckets(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_duplicates(frame, 4, bands=6, band_rows=1, centres=1).collect()}
     assert got == {i: i - (" changed" in t) for i, t in enumerate(texts)}
+
+
+def test_repeated_rows_lose_the_whole_passage(spark):
+    # Made-up texts: every document from 10 on comes twice and ends with all words of one of the first ten.
+    passages = [" ".join(f"p{i}x{k}" for k in range(40)) for i in range(10)]
+    rows = [*enumerate(passages), *((10 + i, f"before {p}") for i, p in enumerate(passages) for _ in range(2))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = [(r.doc_id, r.text, r.n_removed) for r in remove_repeated_passages(frame, 13).collect()]
+    assert sorted(got) == [*((i, p, 0) for i, p in enumerate(passages)),
+                           *((10 + i, "before ", 40) for i in range(10) for _ in range(2))]

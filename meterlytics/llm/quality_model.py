@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meterlytics.llm.shingles import slices
 
 PASSAGE_CHARS = 1000
+#: Passages per text when fitting, which holds all sampled texts' passages at once.
 MOST_PASSAGES = 64
 HIDDEN = 12
 STEPS = 400
@@ -34,14 +35,16 @@ _CLASS_OF[0xC0:] = 0
 FEATURES = len(CLASSES) ** 2 + 1
 
 
-def passages(text: str | None) -> np.ndarray:
+def passages(text: str | None, most: int | None = None) -> np.ndarray:
     """One feature row per passage of the whole text; at least one row.
 
-    A long text has up to ``MOST_PASSAGES`` equal passages, each as long as needed.
+    Passages have the same length in long texts as in others. With ``most``, a longer text has
+    so many equal passages, each as long as needed.
     """
     points = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
     classes = _CLASS_OF[np.minimum(points, len(_CLASS_OF) - 1)].astype(np.int64)
-    count = min(MOST_PASSAGES, max(1, len(points) // PASSAGE_CHARS))
+    count = max(1, len(points) // PASSAGE_CHARS)
+    count = min(count, most or count)
     pairs = classes[:-1] * len(CLASSES) + classes[1:]
     own = np.arange(len(pairs)) * count // max(1, len(pairs))
     table = np.bincount(own * (FEATURES - 1) + pairs, minlength=count * (FEATURES - 1)).reshape(count, -1)
@@ -105,7 +108,7 @@ def train(rows: np.ndarray, starts: np.ndarray, labels: np.ndarray, seed: int =
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [passages(t) for t in batch.column(1).to_pylist()]
+        rows = [passages(t, MOST_PASSAGES) for t in batch.column(1).to_pylist()]
         yield pa.record_batch([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary())], ["label", "rows"])
 
 

@@ -17,7 +17,7 @@ from meterlytics.llm.language_model import BACKOFF, backoff_scores
 from meterlytics.llm.mixing import mix_sources, mixed_documents, source_targets, split_quotas
 from meterlytics.llm.near_duplicates import near_duplicates
 from meterlytics.llm.packing import best_fit, fewest_sequences, pack_documents
-from meterlytics.llm.quality_model import fit_quality_model, score_quality
+from meterlytics.llm.quality_model import PASSAGE_CHARS, fit_quality_model, passages, score_quality
 from meterlytics.llm.repeated_passages import remove_repeated_passages, repeated_spans
 from meterlytics.llm.token_files import read_token_files, token_index, write_token_files
 from meterlytics.llm.tokens import tokenizer_spec
@@ -218,3 +218,7 @@ def test_repeated_rows_lose_the_whole_passage(spark):
     got = [(r.doc_id, r.text, r.n_removed) for r in remove_repeated_passages(frame, 13).collect()]
     assert sorted(got) == [*((i, p, 0) for i, p in enumerate(passages)),
                            *((10 + i, "before ", 40) for i in range(10) for _ in range(2))]
+
+
+def test_passages_of_long_texts_are_as_short_as_others():
+    assert len(passages("word " * 40_000)) == 40_000 * 5 // PASSAGE_CHARS

@@ -8,8 +8,8 @@ beginnings and its ending.
    mostly in toxic documents count as toxic; all other words count as clean.
 2. The field's weights are fitted to these words by gradient ascent on their likelihood.
 3. Forward and backward messages give each word's probability of being toxic, given the whole text.
-4. A document's score follows from the expected number of toxic words and the text's
-   length. Words that are more likely toxic than not are reported with their place.
+4. A document's score follows from its words' probabilities and its length. Words that are
+   more likely toxic than not are reported with their place.
 """
 
 from __future__ import annotations
@@ -125,10 +125,13 @@ class ToxicityModel:
 
 
 def _evidence(likely: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """What a document's score is computed from: expected toxic words, length and a constant."""
+    """What a document's score is computed from: toxic words, length and a constant.
+
+    A word counts by the square of its probability, so many unlikely ones do not add up in a long text.
+    """
     expected = np.zeros(len(sizes))
     if len(likely):
-        expected[sizes > 0] = np.add.reduceat(likely, starts[sizes > 0])
+        expected[sizes > 0] = np.add.reduceat(np.square(likely), starts[sizes > 0])
     return np.column_stack([np.log(expected + 0.01), np.log(sizes + 20), np.ones(len(sizes))])
 
 

@@ -63,7 +63,8 @@ def test_finds_toxic_documents_and_words(spark, documents):
     assert np.mean(held) > 0.95
     span = scores[900]["spans"][0]
     assert text[span["start"]:span["start"] + span["length"]] == "GRUBBATH" and len(scores[900]["spans"]) == 1
-    assert all(scores[i]["score"] < 0.5 and not scores[i]["spans"] for i in (901, 902, 903, 904))
+    assert [scores[i]["score"] for i in (901, 902, 903)] == [0, 0, 0]
+    assert scores[904]["score"] < 0.5 and not any(scores[i]["spans"] for i in (901, 902, 903, 904))
 
 
 def test_without_labels_of_both_kinds(spark, documents):

@@ -40,7 +40,7 @@ STEPS = 80
 #: A letter group tells toxic words if it multiplies the odds of a toxic document by so much, and how surely.
 TELLING_ODDS, SURPRISE = 5.0, 7.0
 #: Longer texts are not used for fitting; scoring covers every text.
-FIT_CHARS = 50_000
+FIT_CHARS = 20_000
 
 
 def _number(hashes: np.ndarray) -> np.ndarray:
@@ -140,9 +140,11 @@ def telling_groups(groups: np.ndarray, document: np.ndarray, labels: np.ndarray)
 
     ``groups`` and ``document`` have a row per word; ``labels`` one per document.
     """
-    pairs = np.unique(document[:, None] * WEIGHTS + groups)
-    both = np.bincount(pairs % WEIGHTS, minlength=WEIGHTS)
-    toxic = np.bincount(pairs % WEIGHTS, labels[pairs // WEIGHTS], WEIGHTS)
+    both, toxic = np.zeros(WEIGHTS), np.zeros(WEIGHTS)
+    for column in groups.T:
+        pairs = np.unique(document * WEIGHTS + column)
+        both += np.bincount(pairs % WEIGHTS, minlength=WEIGHTS)
+        toxic += np.bincount(pairs % WEIGHTS, labels[pairs // WEIGHTS], WEIGHTS)
     usual, share = labels.mean(), toxic / np.maximum(both, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         surprise = toxic * np.log(share / usual) + np.nan_to_num((both - toxic) * np.log((1 - share) / (1 - usual)))
@@ -188,14 +190,15 @@ def calibrate(evidence: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> n
 
 def train(texts: list[str], labels: np.ndarray, shares: np.ndarray) -> ToxicityModel:
     """Fit the field and the document scores; ``shares`` weighs the documents for the latter."""
-    found = [WORD.findall(t) for t in texts]
-    sizes = np.array([len(words) for words in found])
-    starts = np.cumsum(sizes) - sizes
     known: dict[str, int] = {}
-    codes = np.array([known.setdefault(w, len(known)) for words in found for w in words], np.int64)
-    groups = letter_groups(list(known))
+    found = [np.array([known.setdefault(w, len(known)) for w in WORD.findall(t)], np.int32) for t in texts]
+    sizes, codes = np.array(list(map(len, found))), np.concatenate(found)
+    starts = np.cumsum(sizes) - sizes
+    words = list(known)
+    groups = np.vstack([letter_groups(words[i:i + 50_000]).astype(np.int32) for i in range(0, len(words), 50_000)])
     document = np.repeat(np.arange(len(texts)), sizes)
-    telling = telling_groups(groups[codes], document, labels)
+    once = np.unique(document * len(words) + codes)
+    telling = telling_groups(groups[once % len(words)], once // len(words), labels)
     tagged = telling[groups].any(axis=1)[codes] & (labels[document] == 1)
     fresh = starts[sizes > 0]
     pairs = tagged[1:] & tagged[:-1] & (document[1:] == document[:-1])
@@ -217,13 +220,13 @@ def train(texts: list[str], labels: np.ndarray, shares: np.ndarray) -> ToxicityM
     return model
 
 
-def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: int = 4000) -> ToxicityModel | None:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: int = 3000) -> ToxicityModel | None:
     """Learn from the texts of labelled documents.
 
     ``documents``: ``doc_id``, ``text``. ``labels``: ``doc_id``, ``label`` (1 toxic, 0 clean). Rows with a
     null or another label are left out; a document with several labels is toxic if one says so. At most
-    ``max_documents`` documents are read, half of them toxic, picked by a hash of their id; near copies
-    among them count once. Without documents of both kinds, there is no model.
+    ``max_documents`` documents of up to ``FIT_CHARS`` characters are read, half of them toxic, picked by a
+    hash of their id; near copies among them count once. Without documents of both kinds, there is no model.
     """
     known = materialise(labels.where("label IN (0, 1) AND doc_id IS NOT NULL")
                         .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("label").cast("int").alias("label")))
@@ -234,6 +237,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: i
         .where(F.length("text") <= FIT_CHARS)
     sample = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("label", "text") \
         .orderBy("text", "label").limit(max_documents).collect()
+    sample = [r for r in sample if WORD.search(r["text"])]
     sample = [sample[i] for i in distinct_texts([r["text"] for r in sample])]
     found = np.array([r["label"] for r in sample], float)
     if len(np.unique(found)) < 2:

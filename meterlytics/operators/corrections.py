@@ -3,8 +3,8 @@
 Both are keyed merges expressed as joins and aggregations:
 
 - corrections are reduced to the latest one per (meter, instant) with a
-  ``max`` over an ordering struct (combined map-side), then applied with one
-  full outer join on (meter_id, ts);
+  ``max`` over an ordering struct (combined map-side); the readings are joined to
+  them on (meter_id, ts), and corrections of missing readings are added;
 - batches of newly loaded readings are featured per batch by putting the batch
   into the deduplication key, and the latest batch's row wins per reading key.
 """
@@ -21,8 +21,6 @@ from meterlytics.functions.calendar import calendar_columns
 from meterlytics.functions.parsing import parse_reading_time
 from meterlytics.operators.cleaning import featured_readings
 
-FEATURE_NAMES = settings.CALENDAR_COLUMNS
-
 
 def correction_verdicts(corrections: DataFrame) -> DataFrame:
     """Corrections with their parsed instant ``ts`` and a ``reason`` when they must be ignored."""
@@ -54,34 +52,22 @@ def apply_corrections(featured: DataFrame, corrections: DataFrame, target: str =
     'delete' removes every row of that meter and instant; 'upsert' replaces the
     target of every such row, or adds a row built from the correction when
     there is none. Applying the result to the same corrections again gives the
-    same table.
+    same table. The readings are joined to the corrections, never the other way round, so
+    Spark can send a small table of corrections to the readings instead of shuffling them.
     """
-    latest = latest_corrections(corrections).select(
-        "meter_id", "ts", "action", "new_active_power",
-        F.col("date_str").alias("_c_date"), F.col("time_str").alias("_c_time"))
-    had_flag = "applied" in featured.columns
-    f = featured.withColumn("_present", F.lit(True))
-    if not had_flag:
-        f = f.withColumn("applied", F.lit(False))
-    joined = f.join(latest, ["meter_id", "ts"], "full_outer")
-    present = F.coalesce(F.col("_present"), F.lit(False))
-    upsert = F.col("action") == "upsert"
-    keep = (present & F.coalesce(F.col("action") != "delete", F.lit(True))) | (~present & upsert)
-    measures = [m for m in settings.MEASURES if m != target]
-    added = ~present
-    out = {
-        "meter_id": F.col("meter_id"),
-        "date_str": F.when(added, F.col("_c_date")).otherwise(F.col("date_str")),
-        "time_str": F.when(added, F.col("_c_time")).otherwise(F.col("time_str")),
-        target: F.when(F.coalesce(upsert, F.lit(False)), F.col("new_active_power")).otherwise(F.col(target)),
-        **{m: F.when(added, F.lit(None).cast("double")).otherwise(F.col(m)) for m in measures},
-        "ts": F.col("ts"),
-    }
-    features = calendar_columns("ts")
-    for name in FEATURE_NAMES:
-        out[name] = F.when(added, features[name]).otherwise(F.col(name))
-    out["applied"] = F.coalesce(upsert, F.lit(False)) | F.coalesce(F.col("applied"), F.lit(False))
-    return joined.where(keep).select(*[c.alias(n) for n, c in out.items()])
+    latest = latest_corrections(corrections)
+    key = ["meter_id", "ts"]
+    before = F.col("applied") if "applied" in featured.columns else F.lit(False)
+    upsert = F.coalesce(F.col("action") == "upsert", F.lit(False))
+    kept = (featured.join(latest.select(*key, "action", "new_active_power"), key, "left")
+            .where("action IS DISTINCT FROM 'delete'")
+            .withColumns({target: F.when(upsert, F.col("new_active_power")).otherwise(F.col(target)), "applied": upsert | before}))
+    met = featured.select(*key).join(latest.select(*key), key, "left_semi").distinct()
+    missing = latest.where("action = 'upsert'").join(met, key, "left_anti").withColumns(
+        {m: F.lit(None).cast("double") for m in settings.MEASURES if m != target}
+        | {target: F.col("new_active_power"), "applied": F.lit(True)} | calendar_columns("ts"))
+    columns = [*settings.READING_KEY, *settings.MEASURES, "ts", *settings.CALENDAR_COLUMNS, "applied"]
+    return kept.select(*columns).unionByName(missing.select(*columns))
 
 
 def utc_day(ts: str | Column) -> Column:

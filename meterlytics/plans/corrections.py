@@ -24,26 +24,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.operators import corrections as C
-from meterlytics.plans.readings import READING_TIME_SQL, featured, featured_sql, raw_readings
-from meterlytics.sources.storage import job_folder
-from meterlytics.sources.tables import read_table
+from meterlytics.plans.readings import READING_TIME_SQL, featured, featured_sql, raw_readings, readings_version
+from meterlytics.sources.storage import input_version, job_folder, replace_table, stored_copy
+from meterlytics.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 
 def apply_reading_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the latest correction per reading to the featured readings and store the corrected table."""
-    base = featured(spark, folder)
-    corrections = read_table(spark, folder, "reading_corrections")
+    """Apply the latest correction per reading to the featured readings and store the corrected table.
+
+    Ignored corrections are stored with their reason. Earlier copies stay in use until the new ones are complete.
+    """
+    corrections, version = read_table(spark, folder, "reading_corrections"), _corrected_version(spark, folder)
     out = job_folder(spark, "reading_corrections", folder)
-    C.ignored_corrections(corrections).write.mode("overwrite").parquet(f"{out}/ignored")
-    C.apply_corrections(base, corrections).write.mode("overwrite").parquet(f"{out}/featured")
-    return spark.read.parquet(f"{out}/featured")
+    replace_table(spark, f"{out}/ignored", C.ignored_corrections(corrections), version)
+    return replace_table(spark, f"{out}/featured", C.apply_corrections(featured(spark, folder), corrections), version)
+
+
+def _corrected_version(spark: SparkSession, folder: str) -> str:
+    return f"{readings_version(spark, folder)}-{input_version(spark, table_path(folder, 'reading_corrections'))}"
 
 
 def corrected_profile_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hour-of-day profile after corrections, with the number of corrected rows per hour."""
-    corrected = C.apply_corrections(featured(spark, folder), read_table(spark, folder, "reading_corrections"))
+    stored = stored_copy(spark, f"{job_folder(spark, 'reading_corrections', folder)}/featured")
+    current = stored and stored.version == _corrected_version(spark, folder)
+    corrected = spark.read.parquet(stored.path) if current else apply_reading_corrections(spark, folder)
     return (corrected.groupBy("hour")
             .agg(F.avg("active_power").alias("avg_power"), F.count(F.lit(1)).alias("readings"),
                  F.count_if("applied").alias("corrected"))

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlytics.operators import cleaning, profiles, statistics
-from meterlytics.sources.storage import input_version, is_complete, job_folder, mark_complete
+from meterlytics.sources.storage import input_version, job_folder, replace_table, stored_copy
 from meterlytics.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -28,19 +28,20 @@ def readings_version(spark: SparkSession, folder: str) -> str:
 
 
 def featured(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored featured table of ``folder``'s present meter_readings, built first if there is none yet."""
-    path = f"{job_folder(spark, 'featured_readings', folder)}/{readings_version(spark, folder)}"
-    if not is_complete(spark, path):
-        log.info("building the featured table at %s", path)
-        cleaning.featured_readings(raw_readings(spark, folder)).write.mode("overwrite").parquet(f"{path}/rows")
-        mark_complete(spark, path)
-    return spark.read.parquet(f"{path}/rows")
+    """The stored featured table of ``folder``'s present meter_readings, built first if there is none."""
+    stored = stored_copy(spark, job_folder(spark, "featured_readings", folder))
+    if stored and stored.version == readings_version(spark, folder):
+        return spark.read.parquet(stored.path)
+    return build_featured_readings(spark, folder)
 
 
 def build_featured_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the raw readings, build the featured table, store it and read it back."""
-    cleaning.validate_readings(raw_readings(spark, folder))
-    return featured(spark, folder)
+    """Validate the raw readings, build the featured table, store it in place of the earlier copy and read it back."""
+    raw, version = raw_readings(spark, folder), readings_version(spark, folder)
+    cleaning.validate_readings(raw)
+    path = job_folder(spark, "featured_readings", folder)
+    log.info("building the featured table at %s", path)
+    return replace_table(spark, path, cleaning.featured_readings(raw), version)
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:

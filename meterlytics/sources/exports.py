@@ -16,7 +16,7 @@ it is small and otherwise splits skewed files in a sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.sources.tables import EXPORT_HEADER_NAMES
@@ -137,3 +137,43 @@ def meter_from_file_name(file_name: Column | str = "file_name") -> Column:
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     last = F.element_at(F.split(c, "/", -1), -1)
     return F.regexp_extract(last, r"^m([0-9]+)_", 1).try_cast("bigint")
+
+
+SCANNED_COLUMNS = EXPORT_HEADER_NAMES | {"Remark": "remark"}
+
+
+def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the ';'-delimited export files under ``path``, as strings named by each file's own header.
+
+    ``file_name`` is the file's path below ``path``, or the value of a ``file_name=`` folder that holds it. Fields
+    are assigned from the left: missing and empty ones are null, surplus ones are dropped. Lines without any
+    text are left out; all others, comments too, are rows. A missing path is an error.
+
+    Two scans: the first finds each file's first line, which only a task that reads the start of the
+    file can know. Large files are split between tasks in both.
+    """
+    root = spark.read.text(path, lineSep="\n")
+    place = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    named = F.col("file_name") if "file_name" in root.columns else F.substring_index(
+        place, F.lit(f"{path.rstrip('/').rpartition('/')[2]}/"), -1)
+    lines = root.select(F.col("_metadata.file_path").alias("place"), named.cast("string").alias("file_name"), "value",
+                        (F.col("_metadata.file_block_start") == 0).alias("starts"), F.monotonically_increasing_id().alias("turn"))
+    text = _strip_cr(_strip_bom(F.col("value")))
+    maybe = F.when(text.rlike("^(" + "|".join(HEADER_START_NAMES) + ")"), F.col("value"))
+    # A file's first line is the first one that the task at its start reads.
+    headers = (lines.groupBy("place", "file_name", maybe.alias("header"))
+               .agg(F.min(F.when(F.col("starts"), F.col("turn"))).alias("turn"), F.count(F.lit(1)).alias("copies"))
+               .groupBy("place", "file_name").agg(F.min_by(F.struct("header", "copies"), "turn").alias("first"))
+               .select("place", "file_name", "first.*"))
+    data = (lines.join(headers.select("place", "header"), "place").where("value IS DISTINCT FROM header")
+            .select("file_name", "header", "value"))
+    # A header line that comes again further down is a row.
+    again = (headers.where("header IS NOT NULL AND copies > 1")
+             .select("file_name", "header", F.explode(F.array_repeat("header", (F.col("copies") - 1).cast("int"))).alias("value")))
+    fields = F.split(_strip_cr(F.col("value")), ";", -1)
+    names = F.split(F.coalesce(_strip_cr(_strip_bom(F.col("header"))), F.lit(STANDARD_HEADER)), ";", -1)
+    rows = data.union(again).where(F.regexp_replace("value", r"\s", "") != "").select(
+        "file_name", fields.alias("fields"), names.alias("names"))
+    return rows.select("file_name", *[
+        F.nullif(F.get("fields", F.array_position("names", F.lit(header)).cast("int") - 1), F.lit("")).alias(name)
+        for header, name in SCANNED_COLUMNS.items()])

@@ -11,15 +11,19 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import tempfile
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics import __version__
 
 PACKAGE_FOLDER = "meterlytics"
 
+#: Folders in which the copies of a stored table take turns.
+COPIES = ("a", "b")
+
 
 def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -52,17 +56,45 @@ def input_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(repr(tuple(state)).encode("utf-8")).hexdigest()[:12]
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``mark_complete`` was called for ``path``."""
+@dataclass(frozen=True)
+class StoredCopy:
+    """A complete copy of a stored table: its ``path``, its ``number`` in the order of writing, and what it was made from."""
+
+    path: str
+    number: int
+    version: str
+
+
+def _copy(spark: SparkSession, path: str) -> StoredCopy | None:
     try:
-        return not spark.read.schema("done boolean").json(f"{path}/complete").isEmpty()
+        row = spark.read.schema("number bigint, version string").json(f"{path}/complete").first()
     except AnalysisException:
-        return False
+        return None
+    return row and StoredCopy(f"{path}/rows", row["number"], row["version"])
+
 
+def _complete(spark: SparkSession, path: str, rows: list[tuple[int, str]]) -> None:
+    spark.createDataFrame(rows, "number bigint, version string").coalesce(1).write.mode("overwrite").json(f"{path}/complete")
 
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Record that everything under ``path`` is written; done last, so a stopped job never counts."""
-    spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite").json(f"{path}/complete")
+
+def stored_copy(spark: SparkSession, path: str) -> StoredCopy | None:
+    """The newest complete copy that ``replace_table`` wrote to ``path``, if there is one."""
+    return max(filter(None, (_copy(spark, f"{path}/{side}") for side in COPIES)), key=lambda c: c.number, default=None)
+
+
+def replace_table(spark: SparkSession, path: str, rows: DataFrame, version: str = "") -> DataFrame:
+    """Store ``rows`` as Parquet in place of the earlier copy at ``path``, and read them back.
+
+    Two copies take turns. Readers stay on the earlier one until the new one is complete, so a stopped
+    write loses nothing, and jobs that still read the earlier one can end. The next
+    write replaces it.
+    """
+    last = stored_copy(spark, path)
+    side = f"{path}/{COPIES[last is not None and last.path == f'{path}/{COPIES[0]}/rows']}"
+    _complete(spark, side, [])
+    rows.write.mode("overwrite").parquet(f"{side}/rows")
+    _complete(spark, side, [(last.number + 1 if last else 1, version)])
+    return spark.read.parquet(f"{side}/rows")
 
 
 def job_folder(spark: SparkSession, job: str, data_folder: str) -> str:

@@ -51,10 +51,10 @@ FEATURED_FEED_COLUMNS = ("msg_id", "meter_id", "ts", "active_power", "reactive_p
                          *settings.CALENDAR_COLUMNS)
 
 
-def featured_messages(messages: DataFrame) -> DataFrame:
-    """Kept messages with ts = event_time and the calendar, peak and season features."""
+def featured_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Kept messages with ts = event_time, the calendar, peak and season features, and ``keep`` columns."""
     timed = usable_power(messages).withColumn("ts", F.col("event_time"))
-    return timed.withColumns(calendar_columns("ts")).select(*FEATURED_FEED_COLUMNS)
+    return timed.withColumns(calendar_columns("ts")).select(*FEATURED_FEED_COLUMNS, *keep)
 
 
 def event_instant(event_time: str | Column = "event_time") -> Column:

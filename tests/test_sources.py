@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from meterlytics import __version__
 from meterlytics.sources import storage
 from meterlytics.sources.tables import METER_TABLES, read_feed, read_table
@@ -44,3 +47,20 @@ def test_typed_measures_are_cast(spark):
 
     typed = spark.createDataFrame([(0.0005,), (12345678.5,)], "active_power double")
     assert [r[0] for r in cast_measures(typed).collect()] == [0.0005, 12345678.5]
+
+
+def test_replaced_table_stays_readable_until_the_new_copy_is_complete(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert storage.stored_copy(spark, path) is None
+    first = storage.replace_table(spark, path, spark.range(3), "one")
+
+    @F.udf("bigint")
+    def stop(_):
+        raise RuntimeError("stopped halfway")
+
+    with pytest.raises(Exception, match="stopped halfway"):
+        storage.replace_table(spark, path, spark.range(5).select(stop("id").alias("id")))
+    assert storage.stored_copy(spark, path).version == "one" and first.count() == 3
+    for size in (5, 6, 7):
+        assert storage.replace_table(spark, path, spark.range(size), str(size)).count() == size
+    assert storage.stored_copy(spark, path).version == "7" and storage.stored_copy(spark, path).number == 4

@@ -18,4 +18,4 @@ Layout:
 - ``streaming``: Structured Streaming jobs over the smart-meter feed.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

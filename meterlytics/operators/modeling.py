@@ -78,7 +78,8 @@ def _inputs(features: Sequence[str]) -> Column:
 
 
 def fit_demand_model(train: DataFrame, features: Sequence[str] = FEATURES, target: str = TARGET,
-                     persist: bool = True, check_empty: bool = True) -> LinearRegressionModel:
+                     persist: bool = True, check_empty: bool = True, reg_param: float = settings.REG_PARAM,
+                     elastic_net: float = settings.ELASTIC_NET) -> LinearRegressionModel:
     """Fit an elastic net on the training rows; an empty training frame is an error.
 
     The solver standardises the features itself, so the penalty treats them alike
@@ -93,7 +94,7 @@ def fit_demand_model(train: DataFrame, features: Sequence[str] = FEATURES, targe
     try:
         if check_empty and frame.isEmpty():
             raise ValueError("the model frame has no rows to train on")
-        return LinearRegression(featuresCol=INPUTS, regParam=settings.REG_PARAM, elasticNetParam=settings.ELASTIC_NET,
+        return LinearRegression(featuresCol=INPUTS, regParam=reg_param, elasticNetParam=elastic_net,
                                 maxIter=settings.MAX_ITER).fit(frame)
     finally:
         if persist:
@@ -291,3 +292,72 @@ def fit_group_models(train: DataFrame, by: Sequence[str], features: Sequence[str
             yield out
 
     return moments.mapInPandas(solve, schema)
+
+
+def merge_moments(groups: pd.DataFrame, features: int) -> pd.DataFrame:
+    """Moments of the union of groups, in one row, from rows of ``group_moments``."""
+    names = [*(f"m{i}" for i in range(features)), "my"]
+    weight = groups["n"].to_numpy(float)
+    means = groups[names].to_numpy(float)
+    mean = weight @ means / weight.sum()
+    apart = means - mean
+    # Means of a constant differ by rounding alone, which must not count as variance.
+    apart[np.abs(apart) < 1e-12 * np.abs(mean)] = 0
+    merged = {"n": int(weight.sum()), **dict(zip(names, mean, strict=True))}
+
+    def joint(column: str, i: int, j: int) -> float:
+        return float(weight @ (groups[column].to_numpy(float) + apart[:, i] * apart[:, j]) / weight.sum())
+
+    merged["vy"] = joint("vy", features, features)
+    for i in range(features):
+        merged[f"v{i}"], merged[f"cy{i}"] = joint(f"v{i}", i, i), joint(f"cy{i}", i, features)
+        merged |= {f"c{i}_{j}": joint(f"c{i}_{j}", i, j) for j in range(i + 1, features)}
+    return pd.DataFrame([merged])
+
+
+def forward_tests(rows: DataFrame, settings_tried: Sequence[tuple[float, float]], features: Sequence[str] = FEATURES,
+                  target: str = TARGET) -> pd.DataFrame:
+    """Test elastic nets forward in time: for each setting (reg_param, elastic_net) and year, the error of the
+    model fitted on all earlier years.
+
+    Two passes over ``rows`` in all, whatever the number of settings and years. The first computes each year's
+    moments, which add up to those of every training span; the second scores every row with the models of its
+    year. Only a few numbers per year reach the driver. Years that have none before them are not tested.
+    """
+    p = len(features)
+    years = group_moments(rows, ["period"], features, target).toPandas().sort_values("period", ignore_index=True)
+    models, sizes = [], {}
+    for i in range(1, len(years)):
+        span, year = merge_moments(years[:i], p), int(years["period"][i])
+        sizes[year] = int(span["n"][0])
+        for reg_param, elastic_net in settings_tried:
+            weights, intercept = solve_elastic_net_batch(p, span, reg_param, elastic_net)
+            models.append((year, [*map(float, weights[0]), float(intercept[0])]))
+    if not models:
+        return pd.DataFrame(columns=["reg_param", "elastic_net", "year", "train_rows", "test_rows", "rmse", "mae"])
+    of_year: dict[int, list[list[float]]] = {}
+    for year, weights in models:
+        of_year.setdefault(year, []).append(weights)
+    table = rows.sparkSession.createDataFrame(list(of_year.items()), "period int, models array<array<double>>")
+    errors = []
+    for i in range(len(settings_tried)):
+        own = F.get("models", F.lit(i))
+        error = F.get(own, F.lit(p)) - F.col(target)
+        for j, name in enumerate(features):
+            error = error + F.get(own, F.lit(j)) * F.col(name)
+        errors += [F.sqrt(F.avg(error * error)).alias(f"rmse{i}"), F.avg(F.abs(error)).alias(f"mae{i}")]
+    found = rows.join(F.broadcast(table), "period").groupBy("period").agg(F.count(F.lit(1)).alias("n"), *errors).collect()
+    return pd.DataFrame([(*tried, r["period"], sizes[r["period"]], r["n"], r[f"rmse{i}"], r[f"mae{i}"])
+                         for r in found for i, tried in enumerate(settings_tried)],
+                        columns=["reg_param", "elastic_net", "year", "train_rows", "test_rows", "rmse", "mae"])
+
+
+def predicted_by_group(rows: DataFrame, weights: DataFrame, by: Sequence[str],
+                       features: Sequence[str] = FEATURES) -> DataFrame:
+    """``rows`` with the ``prediction`` of their group's model, from a table of weights as ``fit_group_models`` returns it."""
+    own = weights.groupBy(*by).agg(*[F.max(F.when(F.col("feature") == f, F.col("weight"))).alias(f"w_{f}")
+                                     for f in [*features, "intercept"]])
+    prediction = F.col("w_intercept")
+    for f in features:
+        prediction = prediction + F.col(f"w_{f}") * F.col(f)
+    return rows.join(own, list(by)).select(*rows.columns, prediction.alias("prediction"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,26 +44,33 @@ def _finished_runs(spark: SparkSession, out: str) -> list[str]:
 def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> None:
     """Parse the files of ``lines`` that earlier runs have not ingested, into a folder of this run.
 
-    The run is recorded last. A stopped run leaves no record, so its files are
+    The run is recorded last, if it wrote any line. A stopped run leaves no record, so its files are
     taken again and what it wrote is never read.
     """
     if _finished_runs(spark, out):
-        lines = lines.join(_stored_lines(spark, out).select("file_name").distinct(), "file_name", "left_anti")
+        new = lines.select("file_name").distinct().join(
+            _stored_lines(spark, out).select("file_name").distinct(), "file_name", "left_anti")
+        if new.isEmpty():
+            return
+        lines = lines.join(new, "file_name", "left_semi")
     data = exports.classify_lines(lines).where(F.col("role") == "data")
     ok = F.col("reason").isNull()
     fields = [F.when(ok, c).alias(n) for n, c in exports.field_columns().items()]
     rows = data.select("file_name", "line_no", *fields, F.when(~ok, F.col("line")).alias("line"), "reason",
                        F.when(ok, F.lit("parsed")).otherwise(F.lit("quarantine")).alias("kind"))
-    path = f"{out}/lines/{uuid.uuid4().hex}"
+    path = f"{out}/lines/run={uuid.uuid4().hex}"
     rows.write.partitionBy("kind").parquet(path)
+    if spark.read.schema(STORED_LINES_SCHEMA).parquet(path).isEmpty():
+        return
     spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").json(f"{out}/runs")
     log.info("export lines ingested into %s", path)
 
 
 def _stored_lines(spark: SparkSession, out: str) -> DataFrame:
     runs = _finished_runs(spark, out)
-    parts = [spark.read.schema(STORED_LINES_SCHEMA).parquet(path) for path in runs]
-    return reduce(DataFrame.union, parts, spark.createDataFrame([], STORED_LINES_SCHEMA))
+    if not runs:
+        return spark.createDataFrame([], STORED_LINES_SCHEMA)
+    return spark.read.schema(STORED_LINES_SCHEMA).option("basePath", f"{out}/lines").parquet(*runs).drop("run")
 
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:

@@ -16,6 +16,8 @@ it is small and otherwise splits skewed files in a sort-merge join.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,6 +144,11 @@ def meter_from_file_name(file_name: Column | str = "file_name") -> Column:
 SCANNED_COLUMNS = EXPORT_HEADER_NAMES | {"Remark": "remark"}
 
 
+def _decoded(path: Column) -> Column:
+    """A path without its %-escapes; a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the ';'-delimited export files under ``path``, as strings named by each file's own header.
 
@@ -152,11 +159,13 @@ def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
     Two scans: the first finds each file's first line, which only a task that reads the start of the
     file can know. Large files are split between tasks in both.
     """
-    root = spark.read.text(path, lineSep="\n")
-    place = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    named = F.col("file_name") if "file_name" in root.columns else F.substring_index(
-        place, F.lit(f"{path.rstrip('/').rpartition('/')[2]}/"), -1)
-    lines = root.select(F.col("_metadata.file_path").alias("place"), named.cast("string").alias("file_name"), "value",
+    root = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
+    above = F.lit(re.sub("^[a-z0-9]+:/*", "/", path).rstrip("/") + "/")
+    place = _decoded(F.col("_metadata.file_path"))
+    below = F.substr(place, F.instr(place, above) + F.length(above))
+    folder = F.regexp_extract(below, "(?:^|/)file_name=([^/]+)/", 1)
+    named = F.when(folder == "", below).otherwise(_decoded(folder))
+    lines = root.select(F.col("_metadata.file_path").alias("place"), named.alias("file_name"), "value",
                         (F.col("_metadata.file_block_start") == 0).alias("starts"), F.monotonically_increasing_id().alias("turn"))
     text = _strip_cr(_strip_bom(F.col("value")))
     maybe = F.when(text.rlike("^(" + "|".join(HEADER_START_NAMES) + ")"), F.col("value"))

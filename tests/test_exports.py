@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from meterlytics.plans import exports as X
 from meterlytics.sources import exports as parse
 from meterlytics.sources.storage import job_folder
+from meterlytics.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_root, duck_for
 
 
@@ -79,3 +81,52 @@ def test_no_readable_line_fails(spark, tmp_path):
         str(folder / "export_lines.parquet"))
     with pytest.raises(ValueError):
         X.ingest_meter_exports(spark, str(folder))
+
+
+def test_delimited_files_are_read_by_their_own_headers(spark, tmp_path):
+    # Made-up export files with the usual faults.
+    files = {
+        "a/plain.txt": "Date;Time;Global_active_power;Remark\n1/2/2024;00:01:00;0.5;say \"hi\"; more\n# note\n\n  \n;;?; x \n",
+        "a/swapped+1.txt": "﻿Time;Date;Extra;Voltage\r\n00:02:00;2/2/2024;dropped;240\r\nTime;Date;Extra;Voltage\r\n",
+        "bare.txt": "3/2/2024;00:03:00;1;2;3;4;5;6;7;8\n" * 2,
+        "again.txt": "Date;Time\nDate;Time\n4/2/2024;00:04:00\nDate;Time",
+    }
+    for name, text in files.items():
+        (tmp_path / "exports" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "exports" / name).write_bytes(text.encode())
+    reader = parse.scan_export_files(spark, str(tmp_path / "exports"))
+    got = sorted((tuple(r) for r in reader.collect()), key=repr)
+    none = (None,) * 9
+    want = [("a/plain.txt", "1/2/2024", "00:01:00", "0.5", *none[:6], 'say "hi"'), ("a/plain.txt", "# note", *none),
+            ("a/plain.txt", None, None, "?", *none[:6], " x "),
+            ("a/swapped+1.txt", "2/2/2024", "00:02:00", None, None, "240", *none[:5]),
+            ("a/swapped+1.txt", "Date", "Time", None, None, "Voltage", *none[:5]),
+            *[("bare.txt", "3/2/2024", "00:03:00", *"1234567", None)] * 2,
+            *[("again.txt", "Date", "Time", *none[:8])] * 2, ("again.txt", "4/2/2024", "00:04:00", *none[:8])]
+    assert got == sorted(((r + none)[:11] for r in want), key=repr)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        parse.scan_export_files(spark, str(tmp_path / "missing"))
+
+
+def test_large_delimited_files_are_split(spark, tmp_path):
+    (tmp_path / "long.txt").write_text("Time;Date\n" + "".join(f"{i};d\n" for i in range(50_000)))
+    (tmp_path / "short.txt").write_text("x;Time\nTime;x\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        rows = parse.scan_export_files(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 3
+        times = [int(r["time_str"]) for r in rows.where("file_name = 'long.txt'").collect()]
+        assert sorted(times) == list(range(50_000))
+        assert sorted(r["date_str"] for r in rows.where("file_name = 'short.txt'").collect()) == ["Time", "x"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_a_second_ingest_without_new_files_adds_no_run(spark, sf0001, tmp_path):
+    lines, out = read_table(spark, sf0001, "export_lines"), str(tmp_path / "ingest")
+    some = lines.agg(F.min("file_name")).first()[0]
+    for part in (lines.where(F.col("file_name") == some), lines, lines):
+        X.ingest_lines(spark, part, out)
+    assert len(X._finished_runs(spark, out)) == 2
+    assert X.ingested_rows(spark, out).count() == parse.parsed_rows(parse.classify_lines(lines)).count()

@@ -43,3 +43,25 @@ def test_matches_reference_sql(spark, folder_name, name, job, sql, ordered):
 
     folder = os.path.join(data_root(), folder_name)
     assert_same_rows(job(spark, folder), duck_for(folder), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_approximate_quantiles_have_nearly_exact_ranks(spark, folder_name):
+    import math
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), folder_name)
+    frame = R.featured(spark, folder).select("meter_id", "hour", "active_power").toPandas()
+    cases = [(R.approx_hourly_quantiles(spark, folder), "hour", {"p50": 0.5, "p90": 0.9}),
+             (R.approx_meter_medians(spark, folder), "meter_id", {"median": 0.5})]
+    for found, by, quantiles in cases:
+        rows = found.toPandas().set_index(by)
+        assert set(rows.index) == set(frame[by])
+        for key, values in frame.groupby(by)["active_power"]:
+            assert rows["readings"][key] == len(values)
+            for name, share in quantiles.items():
+                low, high = (values < rows[name][key]).sum() + 1, (values <= rows[name][key]).sum()
+                wanted, slack = math.ceil(share * len(values)), 0.001 * len(values) + 1
+                assert low <= high and low - slack <= wanted <= high + slack

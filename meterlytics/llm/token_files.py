@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +27,10 @@ def _encode(spec: str, spaced: bool, end_id: int):
         for batch in batches:
             for own in slices(batch.column(1)):
                 ids, offsets = encoder(spec, spaced).encode(batch.column(1)[own])
-                texts = [ids[a:b].tolist() + [end_id] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                yield pa.record_batch([batch.column(0)[own], pa.array(map(len, texts), pa.int32()),
-                                       pa.array(texts, pa.list_(pa.int32()))], ["doc_id", "n_tokens", "ids"])
+                ids = np.insert(ids, offsets[1:], end_id).view(np.int32)
+                offsets = (offsets + np.arange(len(offsets))).astype(np.int32)
+                yield pa.record_batch([batch.column(0)[own], pa.array(np.diff(offsets)),
+                                       pa.ListArray.from_arrays(offsets, ids)], ["doc_id", "n_tokens", "ids"])
     return run
 
 

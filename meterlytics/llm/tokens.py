@@ -1,14 +1,15 @@
 """Token ids of whole texts from a tokenizer file, with repeated words encoded once.
 
 The tokenizers used here never merge characters across the start of a word, nor
-letters with punctuation. A text's ids are therefore the ids of its stretches in
-order, and each task looks up the stretches it has met before.
+letters with punctuation. A text's ids are therefore the ids of its parts in
+order, and each task looks up the parts it has met before.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 from pathlib import Path
 
@@ -17,13 +18,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Most letter or punctuation parts that a worker process remembers, about 200 bytes each.
-KNOWN_PARTS = 900_000
+#: Most parts of words that a worker process remembers, about 200 bytes each.
+KNOWN_PARTS = 400_000
 
-_LETTERS = rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?![\x80-\xff])"
-_PARTS = re.compile(rb"[\x20\x09-\x0D]*+(?:" + _LETTERS + rb"|[^\x20\x09-\x0D]+)|[\x20\x09-\x0D]+")
-#: Runs of white space and white space outside ASCII can be one token: such texts are encoded whole.
-_JOINED_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]|  |\x00")
+#: White space that can join what stands around it into other tokens: texts with it are encoded whole.
+_JOINED_SPACE = re.compile("[\x00\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_BYTES = np.arange(256)
+_SPACE = np.isin(_BYTES, list(b" \t\n\v\f\r"))
+_ASCII_LETTER = np.isin(_BYTES, list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+#: First bytes of the characters above.
+_JOINING = np.isin(_BYTES, [0x00, *range(0x1C, 0x20), 0xC2, 0xE1, 0xE2, 0xE3])
+#: Every white space as a blank, and A-Z in lower case.
+_PLAIN = np.frombuffer(bytes(_BYTES.tolist()).lower(), np.uint8).copy()
+_PLAIN[_SPACE] = 0x20
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -31,15 +38,28 @@ def tokenizer_spec(name: str, folder: str | None = None) -> str:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
 
 
-_PLAIN = bytes(0x20 if c in b"\t\n\v\f\r" else ord(chr(c).lower()) if c < 0x80 else c for c in range(256))
+def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the parts of texts begin whose ids do not depend on what stands around them.
 
-
-def _plain(texts: pa.Array) -> pa.Array:
-    """Texts with every white space as a blank and A-Z in lower case."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = memoryview(texts.buffers()[2] or b"")[offsets[0]:offsets[-1]].tobytes().translate(_PLAIN)
-    buffers = [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
+    ``data`` holds the texts' bytes, ``offsets`` where they begin and end. A part begins at white space, and where a
+    word's first letters end. Letters are those of Latin-1; a word that goes on with any other character
+    outside ASCII is one part.
+    """
+    space = _SPACE[data]
+    before = np.append(True, space[:-1])
+    # An accented letter is 0xC3 and a second byte; 0x97 and 0xB7 are signs.
+    lead = data == 0xC3
+    accent = np.append(False, lead[:-1]) & (data >= 0x80) & (data != 0x97) & (data != 0xB7)
+    letter = _ASCII_LETTER[data] | accent | (lead & np.append(accent[1:], False))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[offsets] = True
+    words = np.flatnonzero(~space & (before | starts[:-1]))
+    others = np.append(np.flatnonzero(~letter), len(data))
+    ends = others[np.searchsorted(others, words)]
+    inner = ends[(ends > words) & (ends < len(data))]
+    starts[inner[data[inner] < 0x80]] = True
+    starts[:-1] |= space & ~before
+    return np.flatnonzero(starts[:-1])
 
 
 class Encoder:
@@ -59,53 +79,43 @@ class Encoder:
 
     def _direct(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+        return [array("I", one.ids).tobytes() for one in found]
 
-    def _lookup(self, stretches: list[str]) -> list[bytes]:
-        """Ids of distinct stretches."""
-        split = [_PARTS.findall(s.encode("utf-8")) for s in stretches]
-        parts = set().union(*split)
-        if len(self.parts) + len(parts) > KNOWN_PARTS:
+    def _lookup(self, parts: list[bytes]) -> list[bytes]:
+        """Ids of distinct parts."""
+        missing = [p for p in parts if p not in self.parts]
+        if len(self.parts) + len(missing) > KNOWN_PARTS:
             self.parts.clear()
-        missing = list(parts - self.parts.keys())
+            missing = parts
         self.parts.update(zip(missing, self._direct([p.decode("utf-8") for p in missing]), strict=True))
-        return [b"".join([self.parts[p] for p in own]) for own in split]
+        return [self.parts[p] for p in parts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the offsets where each text's begin and end; a null text has none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if self.spaced:
-            lists = pc.split_pattern(texts, " ")
-        else:
-            lists = pc.split_pattern(_plain(texts), " ")
-        offsets = lists.offsets.to_numpy()
-        coded = lists.values.dictionary_encode()
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        offsets = offsets - offsets[0]
+        whole = np.unique(np.searchsorted(offsets, np.flatnonzero(_JOINING[data]), "right") - 1)
+        whole = [i for i in whole if _JOINED_SPACE.search(texts[i].as_py())]
+        if not self.spaced:
+            data = _PLAIN[data]
+        starts = part_starts(data, offsets)
+        bounds = pa.py_buffer(np.append(starts, len(data)))
+        coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        words = coded.dictionary.to_pylist()
-        if self.spaced:
-            # Every stretch but a text's first begins with the space before it.
-            first = offsets[:-1]
-            odd = [i for i, t in enumerate(texts.to_pylist()) if _JOINED_SPACE.search(t)]
-            starts = [words[c] for c in codes[first]]
-            codes[first] = len(words) + np.arange(len(first))
-            known = self._lookup([" " + w for w in words]) + self._start_ids(starts)
-            for i in odd:
-                codes[offsets[i]:offsets[i + 1]] = len(known)
-                codes[offsets[i]] = len(known) + 1
-                known += [b"", self._direct([texts[i].as_py()])[0]]
-        else:
-            known = self._lookup(words)
+        known = self._lookup(coded.dictionary.to_pylist())
+        first = np.searchsorted(starts, offsets)
+        for i in whole:
+            codes[first[i]:first[i + 1]] = len(known)
+            codes[first[i]] = len(known) + 1
+            known += [b"", self._direct([texts[i].as_py()])[0]]
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         flat = np.frombuffer(b"".join(known), "<u4")
         own = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(own)])
         shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
-        return flat[np.repeat(shift, own) + np.arange(ends[-1])], ends[offsets]
-
-    def _start_ids(self, starts: list[str]) -> list[bytes]:
-        distinct = list(dict.fromkeys(starts))
-        ids = dict(zip(distinct, self._lookup(distinct), strict=True))
-        return [ids[s] for s in starts]
+        return flat[np.repeat(shift, own) + np.arange(ends[-1])], ends[first]
 
 
 @cache

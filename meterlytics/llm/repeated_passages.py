@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlytics.llm.shingles import mix, slices, window_hashes, word_hashes
+from meterlytics.llm.steps import SMALL_ROWS, materialise
 
 ANCHOR_WORDS = 5
 EDGE_BYTES = 7
@@ -162,11 +163,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, carry: list
     Null and blank texts stay as they are. Rows with equal ids count as one
     document and do not cost each other any words.
     """
-    spans = (repeated_spans(documents, window).groupBy("doc_id")
-             .agg(F.collect_list("start").alias("starts"), F.collect_list("n_words").alias("sizes")))
+    spans = materialise(repeated_spans(documents, window).groupBy("doc_id")
+                        .agg(F.collect_list("start").alias("starts"), F.collect_list("n_words").alias("sizes")))
     texts = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.struct(*(carry or ["doc_id"])).alias("carried"))
-    joined = texts.join(spans, "doc_id", "left").select("doc_id", "text", "starts", "sizes", "carried")
+    columns = ["doc_id", "text", "starts", "sizes", "carried"]
+    if spans.count() > SMALL_ROWS:
+        joined = texts.join(spans, "doc_id", "left").select(*columns)
+    else:
+        # Only texts that lose words are shuffled.
+        losing = F.broadcast(spans.select("doc_id"))
+        whole = texts.join(losing, "doc_id", "left_anti").withColumns(
+            {c: F.lit(None).cast("array<int>") for c in ("starts", "sizes")})
+        joined = texts.join(losing, "doc_id", "left_semi").join(spans, "doc_id").select(*columns).union(whole.select(*columns))
     kind = texts.schema["carried"].dataType.simpleString()
     return joined.mapInArrow(_cut, f"doc_id long, text string, n_words long, n_removed long, carried {kind}")

@@ -15,9 +15,8 @@
    too far apart is dropped without loss.
 5. Candidates are confirmed on their full shingle sets, and connected components
    join the confirmed links. In buckets that still hold several components, the members outside
-   the main one are paired with members of the main and of a few random components, there and
-   in the bucket's splits by other bands, until a round finds no further link.
-6. What such random meetings miss is found exactly. Texts of buckets that still hold several
+   the main one form further stars around other members of it.
+6. What such stars miss is found exactly. Texts of buckets that still hold several
    components are joined on their rarest shingles: two sets of the wanted similarity always
    share one of them (prefix filter).
 """
@@ -39,10 +38,9 @@ from meterlytics.llm.steps import materialise, release_unused, small_side
 
 BANDS = 24
 BAND_ROWS = 5
-CENTRES = 8
 PARITY_BITS = 1024
-#: Other bands by which each crowded bucket is split again per round.
-SPLITS = 3
+#: Further stars per bucket before the exact search, which they relieve.
+STARS = 2
 #: Cells in which shingles are counted to tell rare ones from common ones (a power of two).
 CELLS = 1 << 20
 
@@ -129,42 +127,20 @@ def _star_pairs(members: DataFrame, meetings: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), "b").distinct())
 
 
-def _open_members(members: DataFrame, prints: DataFrame, attempt: int) -> DataFrame:
-    """Members of buckets that hold several components, with their set size, parity sketch and ``keys``.
-
-    Keys are the bucket itself and its splits by the member's keys of random other bands. A
-    passage that many texts hold crowds a bucket; in its splits similar texts meet among few.
-    """
-    splits = [F.xxhash64("bucket", F.get("buckets", F.pmod(F.xxhash64("bucket", F.lit(attempt * SPLITS + i)),
-                                                           F.size("buckets")).cast("int"))) for i in range(SPLITS)]
+def _open_members(members: DataFrame) -> DataFrame:
+    """Members ``bucket, doc_id, component`` of the buckets that hold several components."""
     mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
-    return (members.join(mixed, "bucket").join(prints.select("doc_id", "n_shingles", "parity", "buckets"), "doc_id")
-            .withColumn("keys", F.array("bucket", *splits)).drop("buckets"))
-
+    return members.join(mixed, "bucket")
 
-def _cross_pairs(members: DataFrame, centres: int, attempt: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of different components (``component, other``) that share a key.
 
-    Members outside the key's main component meet one member of the main component and one
-    each of up to ``centres`` random components. Impossible pairs are left out before any shuffle.
-    """
-    members = members.withColumn("bucket", F.explode("keys"))
-    centre = F.struct("component", "doc_id", "n_shingles", "parity")
+def _cross_pairs(members: DataFrame, attempt: int) -> DataFrame:
+    """Pairs ``a, b`` of a bucket: every member outside its main component, with a random member of that."""
     parts = (members.groupBy("bucket", "component")
-             .agg(F.count("*").alias("n"), F.min_by(centre, F.xxhash64("doc_id", "bucket", F.lit(attempt))).alias("centre")))
-    picks = [F.min_by("centre", F.xxhash64("component", "bucket", F.lit(attempt * centres + i))) for i in range(centres)]
-    stars = (parts.groupBy("bucket").agg(F.max_by("centre", F.struct("n", "component")).alias("main"),
-                                         F.array(*picks).alias("others"))
-             .select("bucket", F.col("main.component").alias("main"),
-                     F.array_distinct(F.concat(F.array("main"), "others")).alias("centres")))
-    return (members.join(stars, "bucket").where("component != main")
-            .select("doc_id", "component", "n_shingles", "parity", F.explode("centres").alias("centre"))
-            .where(F.col("component") != F.col("centre.component"))
-            .where(_possible("n_shingles", "parity", "centre.n_shingles", "centre.parity", percent))
-            .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"),
-                    "component", F.col("centre.component").alias("other"))
-            .distinct())
+             .agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(attempt))).alias("b")))
+    mains = parts.groupBy("bucket").agg(F.max(F.struct("n", "component", "b")).alias("main")).select("bucket", "main.component", "main.b")
+    return (members.alias("m").join(mains.alias("c"), "bucket").where("m.component != c.component")
+            .select(F.col("doc_id").alias("a"), "b").distinct())
 
 
 def _rarest(counts: np.ndarray, percent: int):
@@ -186,12 +162,12 @@ def _rarest(counts: np.ndarray, percent: int):
     return run
 
 
-def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(members: DataFrame, prints: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs ``a, b`` of different components among ``members`` that can be similar.
 
     Members outside a shingle's main component meet all others that have it among their rarest.
     """
-    members = materialise(members.select("doc_id", "component", "n_shingles", "parity").dropDuplicates(["doc_id"]))
+    members = materialise(members.select("doc_id", "component").distinct().join(prints, "doc_id"))
     sets = sets.join(small_side(members.select("doc_id")), "doc_id", "left_semi")
     cells = (sets.select(F.explode("shingles").alias("shingle"))
              .groupBy(F.col("shingle").bitwiseAND(CELLS - 1).alias("cell")).agg(F.count("*").alias("n")).toArrow())
@@ -209,9 +185,7 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
                    & ((F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id")))
                    & _possible("a.n_shingles", "a.parity", "b.n_shingles", "b.parity", percent))
-            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"),
-                    F.col("a.component").alias("component"), F.col("b.component").alias("other"))
-            .distinct())
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
 
 def _possible(size: str, parity: str, other_size: str, other_parity: str, percent: int) -> Column:
@@ -240,8 +214,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .drop("a_set", "b_set", "common", "total"))
 
 
+def _relabelled(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
+    """``rows`` with the component that ``groups`` gives for the node in ``column``, if any."""
+    labels = groups.select(F.col("node").alias(column), F.col("component").alias("_root"))
+    return rows.join(labels, column, "left").withColumn(column, F.coalesce("_root", column)).drop("_root").select(*rows.columns)
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further ``links`` between their members."""
+    merged = connected_components(_relabelled(_relabelled(links.select("a", "b"), "a", groups), "b", groups))
+    return materialise(_relabelled(groups, "component", merged).union(merged))
+
+
 def near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity: float = 0.8,
-                    bands: int = BANDS, band_rows: int = BAND_ROWS, centres: int = CENTRES) -> DataFrame:
+                    bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """Group documents whose shingle sets have at least the Jaccard ``similarity``.
 
     Reads ``doc_id`` (BIGINT) and ``text``. Returns one row per input row:
@@ -270,24 +256,16 @@ def near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity: flo
                        .dropDuplicates(["doc_id"])
                        .mapInArrow(_sets(shingle_size), "doc_id long, shingles array<long>"))
 
-    pairs = _possible_pairs(_star_pairs(members, meetings), classes, percent)
-    merged = groups = connected_components(_confirmed(pairs, sets, percent))
-    attempt, searching = 0, True
-    while searching:
-        attempt += 1
-        roots = merged.toDF("component", "root")
-        root = F.coalesce("root", "component").alias("component")
-        members = members.join(roots, "component", "left").select("bucket", "doc_id", root)
-        members = materialise(_open_members(members, classes, attempt))
-        pairs = _cross_pairs(members, centres, attempt, percent)
-        merged = connected_components(_confirmed(pairs, sets, percent).select("component", "other"))
-        searching = not merged.isEmpty()
-        if not searching:
-            release_unused(documents.sparkSession)
-            pairs = _remaining_pairs(members, sets, percent)
-            merged = connected_components(_confirmed(pairs, sets, percent).select("component", "other"))
-        roots = merged.toDF("component", "root")
-        groups = materialise(groups.join(roots, "component", "left").select("node", root).union(merged))
+    sketches = classes.select("doc_id", "n_shingles", "parity")
+    links = _confirmed(_possible_pairs(_star_pairs(members, meetings), sketches, percent), sets, percent)
+    groups = connected_components(links)
+    for attempt in range(STARS):
+        members = materialise(_open_members(_relabelled(members, "component", groups)))
+        pairs = _possible_pairs(_cross_pairs(members, attempt), sketches, percent)
+        groups = _joined(groups, _confirmed(pairs, sets, percent))
+    release_unused(documents.sparkSession)
+    members = _open_members(_relabelled(members, "component", groups))
+    groups = _joined(groups, _confirmed(_remaining_pairs(members, sketches, sets, percent), sets, percent))
     labels = (classes.join(groups, classes.doc_id == groups.node, "left")
               .select("digest", F.coalesce("component", "doc_id").alias("component_id")))
     return (prints.join(labels, "digest", "left")

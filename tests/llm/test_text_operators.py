@@ -206,7 +206,7 @@ def test_near_duplicates_in_crowded_buckets(spark):
             text[rng.randrange(62, 78)] = "changed"
             texts.append(" ".join(text))
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.component_id for r in near_duplicates(frame, 4, bands=6, band_rows=1, centres=1).collect()}
+    got = {r.doc_id: r.component_id for r in near_duplicates(frame, 4, bands=6, band_rows=1).collect()}
     assert got == {i: i - (" changed" in t) for i, t in enumerate(texts)}
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterlytics import settings
 from meterlytics.operators import cleaning
 from meterlytics.operators.history import unified_history
+from meterlytics.plans.corrections import FEATURED_SCHEMA
 from meterlytics.plans.readings import FEATURED_READINGS_SQL, featured, raw_readings
 from meterlytics.sources.storage import COPIES, job_folder, replace_table, stored_copy
 from meterlytics.sources.tables import read_feed
@@ -23,9 +24,6 @@ from meterlytics.streaming.feed import featured_messages
 
 log = logging.getLogger(__name__)
 
-FEATURED_SCHEMA = ("meter_id bigint, date_str string, time_str string, active_power double, reactive_power double, "
-                   "voltage double, intensity double, ts timestamp_ntz, hour int, day_of_week int, month int, year int, "
-                   "day_of_month int, is_peak int, season string")
 #: Up to so many new files are named to the scan, which then skips the parts of the input that hold none of them.
 NAMED_FILES = 1000
 

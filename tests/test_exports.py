@@ -87,7 +87,7 @@ def test_delimited_files_are_read_by_their_own_headers(spark, tmp_path):
     # Made-up export files with the usual faults.
     files = {
         "a/plain.txt": "Date;Time;Global_active_power;Remark\n1/2/2024;00:01:00;0.5;say \"hi\"; more\n# note\n\n  \n;;?; x \n",
-        "a/swapped+1.txt": "﻿Time;Date;Extra;Voltage\r\n00:02:00;2/2/2024;dropped;240\r\nTime;Date;Extra;Voltage\r\n",
+        "a/swapped+1.txt": "\ufeffTime;Date;Extra;Voltage\r\n00:02:00;2/2/2024;dropped;240\r\nTime;Date;Extra;Voltage\r\n",
         "bare.txt": "3/2/2024;00:03:00;1;2;3;4;5;6;7;8\n" * 2,
         "again.txt": "Date;Time\nDate;Time\n4/2/2024;00:04:00\nDate;Time",
     }

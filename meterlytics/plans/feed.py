@@ -99,6 +99,15 @@ def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return _aggregated(spark, "stream_late_arrivals", folder, stream, ["meter_id"])
 
 
+def stream_meter_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest state of every meter, and how long it has been silent when the feed's last message arrived."""
+    stream = S.meter_status(S.dedup_messages(_stream(spark, folder)))
+    current = _aggregated(spark, "stream_meter_status", folder, stream, ["meter_id"])
+    last = current.agg(F.max(F.unix_micros("last_arrival"))).scalar()
+    silent = F.floor((last - F.unix_micros("last_arrival")) / F.lit(1_000_000)).alias("silent_seconds")
+    return current.select("*", silent).drop("last_arrival")
+
+
 def featured_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Batch view of the featured feed: each msg_id once, usable power only."""
     messages = read_feed(spark, folder).dropDuplicates(["msg_id"])
@@ -160,6 +169,15 @@ SELECT meter_id, count(*) AS messages,
 FROM ({_DEDUP_SQL}) GROUP BY meter_id
 """
 
+STREAM_METER_STATUS_SQL = f"""
+WITH messages AS ({_DEDUP_SQL}), newest AS (
+  SELECT * FROM messages QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY event_time DESC, arrival_time DESC, msg_id DESC) = 1
+)
+SELECT meter_id, n AS messages, event_time AS last_event, active_power, voltage, quality, device.firmware AS firmware,
+       CAST(floor((epoch_us((SELECT max(arrival_time) FROM messages)) - epoch_us(last)) / 1000000.0) AS BIGINT) AS silent_seconds
+FROM newest JOIN (SELECT meter_id, count(*) AS n, max(arrival_time) AS last FROM messages GROUP BY meter_id) USING (meter_id)
+"""
+
 FEED_DASHBOARD_BUNDLE_SQL = STREAM_DASHBOARD_BUNDLE_SQL = f"""
 WITH featured AS ({_FEATURED_FEED_SQL})
 SELECT 'hour' AS profile, CAST(hour AS VARCHAR) AS group_key, avg(active_power) AS avg_power, count(*) AS readings FROM featured GROUP BY hour

@@ -1,4 +1,4 @@
-"""Choosing the demand model's settings, and forecasts for the coming week."""
+"""Choosing the demand model's settings, forecasts for the coming week, and demand learned household by household."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from meterlytics import settings
 from meterlytics.functions.calendar import calendar_columns
-from meterlytics.operators import modeling
+from meterlytics.operators import demand_levels, modeling
 from meterlytics.plans.readings import featured
+from meterlytics.plans.usage import usable_messages
 from meterlytics.sources.storage import job_folder, replace_table
 
 log = logging.getLogger(__name__)
@@ -60,3 +61,23 @@ def forecast_meter_demand(spark: SparkSession, folder: str) -> DataFrame:
               .select("meter_id", F.explode(F.slice(hours, 1, FORECAST_HOURS)).alias("ts")).withColumns(calendar_columns("ts")))
     forecasts = modeling.predicted_by_group(future, weights, ["meter_id"]).select("meter_id", "ts", "prediction")
     return replace_table(spark, job_folder(spark, "meter_forecasts", folder), forecasts)
+
+
+def learn_household_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict each household's newest calendar year from the years before.
+
+    The fitted model and its mean absolute error, next to that of plain hourly averages, are stored in place of
+    the earlier ones. The model that ``train_demand_model`` stored stays as it is.
+    """
+    messages = usable_messages(spark, folder)
+    newest = messages.agg(F.max(F.year("event_time"))).first()[0]
+    past = messages.where(F.year("event_time") < newest)
+    base = job_folder(spark, "household_demand", folder)
+    cells = replace_table(spark, f"{base}/cells", demand_levels.demand_cells(past))
+    if cells.isEmpty():
+        raise ValueError("no readings before the newest year: there is nothing to learn from")
+    model = replace_table(spark, f"{base}/model", demand_levels.fit_levels(cells))
+    predicted = demand_levels.expected_power(messages.where(F.year("event_time") == newest), model)
+    errors = replace_table(spark, f"{base}/errors", demand_levels.forecast_errors(predicted, cells)).first()
+    log.info("mean absolute error of %s: %s; of hourly averages: %s", newest, errors["mae"], errors["naive_mae"])
+    return predicted.select("msg_id", "meter_id", F.col("event_time").alias("ts"), "active_power", "prediction")

@@ -112,6 +112,19 @@ def late_arrivals(messages: DataFrame, late_after_seconds: int = 3600) -> DataFr
                  F.max("_delay").alias("max_delay_seconds")))
 
 
+def meter_status(messages: DataFrame) -> DataFrame:
+    """Per meter: the number of messages, the values of the newest one by event time, and the last arrival.
+
+    A late message with an older event time leaves the state as it is. Nulls of the newest message stay.
+    """
+    newest = F.max(F.struct("event_time", "arrival_time", "msg_id", "active_power", "voltage", "quality",
+                            F.col("device.firmware").alias("firmware"))).alias("newest")
+    return (messages.groupBy("meter_id")
+            .agg(F.count(F.lit(1)).alias("messages"), newest, F.max("arrival_time").alias("last_arrival"))
+            .select("meter_id", "messages", F.col("newest.event_time").alias("last_event"), "newest.active_power",
+                    "newest.voltage", "newest.quality", "newest.firmware", "last_arrival"))
+
+
 def running_profile(messages: DataFrame, by: Sequence[str], target: str = settings.TARGET) -> DataFrame:
     """Mean and count of usable power per group of the featured messages."""
     return (featured_messages(messages).groupBy(*by)

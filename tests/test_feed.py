@@ -18,6 +18,7 @@ CASES = [
     ("peak", P.stream_peak_profile, P.STREAM_PEAK_PROFILE_SQL, True),
     ("headline", P.stream_headline_stats, P.STREAM_HEADLINE_STATS_SQL, False),
     ("late", P.stream_late_arrivals, P.STREAM_LATE_ARRIVALS_SQL, False),
+    ("status", P.stream_meter_status, P.STREAM_METER_STATUS_SQL, False),
     ("dashboard", P.feed_dashboard_bundle, P.FEED_DASHBOARD_BUNDLE_SQL, False),
     ("stream_dashboard", P.stream_dashboard_bundle, P.STREAM_DASHBOARD_BUNDLE_SQL, False),
 ]

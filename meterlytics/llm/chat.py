@@ -3,8 +3,8 @@
 An example holds all turns up to and including one assistant turn, and only that
 reply counts for the loss. The template marks each turn as
 ``<|role|>``, a newline, the text, and ``<|end|>`` with a newline. Texts and roles cannot
-forge a mark: a backslash is doubled, and a bar after ``<`` gets a backslash
-before it. ``read_turns`` undoes both.
+forge a mark: a backslash is doubled, and a backslash parts ``<`` from a bar after it
+and a bar from ``>``. ``read_turns`` undoes both.
 """
 
 from __future__ import annotations
@@ -13,16 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 END = "<|end|>\n"
+#: Roles that would end a mark early or look like the end mark get a backslash before them.
+MARK_LIKE = r"end\z|>"
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit("<|"), F.lit("<\\|")), F.lit("|>"), F.lit("|\\>"))
 
 
 def unescape(text: Column) -> Column:
     """Undo ``escape``. Doubled backslashes are cut out first, so they cannot meet a bar."""
-    parts = F.split(text, r"\\\\")
-    return F.array_join(F.transform(parts, lambda p: F.replace(p, F.lit("<\\|"), F.lit("<|"))), "\\")
+    def plain(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("|\\>"), F.lit("|>")), F.lit("<\\|"), F.lit("<|"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\")
 
 
 def format_conversations(turns: DataFrame, reply_role: str = "assistant") -> DataFrame:
@@ -36,7 +41,7 @@ def format_conversations(turns: DataFrame, reply_role: str = "assistant") -> Dat
     count as empty, and rows with a null ``conv_id`` form one conversation.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
-    head = F.concat(F.lit("<|"), escape(role), F.lit("|>\n"))
+    head = F.concat(F.lit("<|"), F.regexp_replace(escape(role), rf"^(?={MARK_LIKE})", r"\\"), F.lit("|>\n"))
     body = escape(text)
     rows = turns.select("conv_id", F.struct(
         F.col("turn").alias("turn"), role.alias("role"), text.alias("text"), (role == reply_role).alias("reply"),
@@ -60,7 +65,8 @@ def read_turns(formatted: Column) -> Column:
 
     def turn(part: Column) -> Column:
         head = F.instr(part, "|>\n")
-        return F.struct(unescape(F.substring(part, F.lit(3), head - 3)).alias("role"),
+        role = F.regexp_replace(F.substring(part, F.lit(3), head - 3), rf"^\\(?={MARK_LIKE})", "")
+        return F.struct(unescape(role).alias("role"),
                         unescape(F.substring(part, head + 3, F.length(part))).alias("text"))
 
     return F.transform(F.slice(shown, F.lit(1), F.size(shown) - 1), turn)

@@ -44,9 +44,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes, at 150% of the corpus."""
+    """How many words of each document a mix of all sources takes, at 150% of the corpus, and which shard gets each copy."""
     mix = mix_sources(table(spark, folder, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS)
-    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Vectors are keyed by their nearest pivot and their distance to it, which cuts the
 space into annuli around the pivots. Each annulus knows its distance range and its
-largest norm. A query first searches the annuli of its own pivot, which gives a
-score that its k-th best hit reaches at least. By the triangle inequality no vector of an
-annulus can score above a bound, and only annuli whose bound reaches that
-score are searched as well.
+largest norm. By the triangle inequality no vector of an annulus can score above a
+bound. A query first searches the annuli of its own pivot, then the others in falling
+order of their bounds, a few at a time. Every step raises the score of its k-th best
+hit, and the search stops once no further bound reaches that score.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ BLOCK_VECTORS = 2048
 QUERY_BLOCK = 512
 MOST_PIVOTS = 256
 RINGS = 4
+#: Annuli that a query searches first beyond its own pivot's; each further step takes twice as many as all before.
+FIRST_ANNULI = 4
 
 
 def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
@@ -78,25 +80,38 @@ def _search(queries: DataFrame, blocks: DataFrame, width: int, k: int) -> DataFr
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _bounds(pivots: np.ndarray, cells: list):
-    """For each query, the other cells that can still hold a hit."""
-    near, far, norm, pivot, cell = (np.array([c[n] for c in cells]) for n in ("near", "far", "norm", "pivot", "cell"))
+def score_bounds(rows: np.ndarray, pivots: np.ndarray, cells: dict[str, np.ndarray]) -> np.ndarray:
+    """For each of ``rows`` and each annulus, a score that no vector of the annulus exceeds.
+
+    ``cells`` holds the annuli's ``pivot``, ``near`` and ``far`` distance from it, and largest ``norm``. A slack
+    that grows with the norms covers rounding, so vectors that tie with a bound are never lost.
+    """
+    pivot, near, far, norm = (cells[c] for c in ("pivot", "near", "far", "norm"))
+    length, size = np.linalg.norm(rows, axis=1, keepdims=True), np.linalg.norm(pivots, axis=1)
+    products, squares = rows @ pivots.T, length ** 2 + size ** 2
+    low, high = (np.sqrt(np.maximum(squares * (1 + slack) - 2 * products, 0))[:, pivot] for slack in (-1e-11, 1e-11))
+    least = np.maximum(np.maximum(near - high, low - far), 0)
+    # |q - x| >= least gives q.x <= (|q|^2 + |x|^2 - least^2) / 2; also q.x = q.p + q.(x - p).
+    bound = np.minimum((length ** 2 + norm ** 2 - least ** 2) / 2, products[:, pivot] + length * far)
+    return np.minimum(bound, length * norm) + 1e-9 * (length + norm + size[pivot]) ** 2
+
+
+def _next_annuli(pivots: np.ndarray, known: list, start: int, stop: int):
+    """Each query's annuli from place ``start`` to ``stop`` in falling order of their bounds, if they can still hold a hit."""
+    cells = {c: np.array([r[c] for r in known]) for c in ("pivot", "near", "far", "norm", "cell")}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, QUERY_BLOCK):
-                part = batch.slice(start, QUERY_BLOCK)
-                rows = _matrix(part.column(1), pivots.shape[1])
-                length = np.linalg.norm(rows, axis=1, keepdims=True)
-                apart = np.linalg.norm(rows[:, None, :] - pivots[None, :, :], axis=2)[:, pivot]
-                least = np.maximum(np.maximum(near - apart, apart - far), 0)
-                # |q - x| >= least gives q.x <= (|q|^2 + |x|^2 - least^2) / 2; also q.x = q.p + q.(x - p).
-                bound = np.minimum((length ** 2 + norm ** 2 - least ** 2) / 2, (rows @ pivots.T)[:, pivot] + length * far)
-                bound = np.minimum(bound, length * norm) * (1 + 1e-9) + 1e-6
-                home = pivot == part.column(3).to_numpy()[:, None]
-                which, to = np.nonzero((bound >= part.column(2).to_numpy()[:, None]) & ~home)
+            for first in range(0, batch.num_rows, QUERY_BLOCK):
+                part = batch.slice(first, QUERY_BLOCK)
+                bound = score_bounds(_matrix(part.column(1), pivots.shape[1]), pivots, cells)
+                bound[cells["pivot"] == part.column(3).to_numpy()[:, None]] = -np.inf
+                order = np.argsort(-bound, axis=1, kind="stable")[:, start:stop]
+                bound = np.take_along_axis(bound, order, axis=1)
+                which, place = np.nonzero((bound >= part.column(2).to_numpy()[:, None]) & (bound > -np.inf))
                 picked = part.select([0, 1, 2]).take(pa.array(which))
-                yield pa.record_batch([*picked.columns, pa.array(cell[to].astype(np.int32))], ["query_id", "vector", "least", "cell"])
+                yield pa.record_batch([*picked.columns, pa.array(cells["cell"][order[which, place]].astype(np.int32))],
+                                      ["query_id", "vector", "least", "cell"])
     return run
 
 
@@ -104,7 +119,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0) ->
     """Every query's ``k`` vectors with the highest inner product, ties to the smaller id.
 
     ``vectors`` and ``queries``: ``vec_id`` (BIGINT) and ``vector`` (numbers). A query never finds its
-    own id. Rows with a null id or vector, or with a null or non-finite component, take no part;
+    own id. Repeated rows of ``vectors`` count as vectors of their own. Rows with a null id or vector, or with a null or non-finite component, take no part;
     missing components of shorter vectors count as 0. Returns ``query_id, rank``
     (from 1), ``vec_id, score``, fewer than ``k`` rows only where there are fewer vectors.
     Scores are exact for whole numbers below 2^53. Up to ``MOST_PIVOTS`` pivots
@@ -145,11 +160,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 0) ->
     asked = materialise(asked.dropDuplicates(["query_id"]))
     home = asked.withColumn("least", F.lit(float("-inf"))).withColumn(
         "cell", F.explode(F.sequence(F.col("pivot") * RINGS, F.col("pivot") * RINGS + RINGS - 1)))
-    first = materialise(_search(home, blocks, width, k))
-    reached = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
-    rest = (asked.join(reached, "query_id", "left")
-            .select("query_id", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least"), "pivot")
-            .mapInArrow(_bounds(pivots, known), "query_id long, vector array<double>, least double, cell int"))
-    hits = _search(rest, blocks, width, k).union(first).drop("rank")
+    best = materialise(_search(home, blocks, width, k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    start, stop = 0, FIRST_ANNULI
+    while start < len(known):
+        reached = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
+        rest = materialise(asked.join(reached, "query_id", "left")
+                           .select("query_id", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least"), "pivot")
+                           .mapInArrow(_next_annuli(pivots, known, start, stop),
+                                       "query_id long, vector array<double>, least double, cell int"))
+        if rest.isEmpty():
+            break
+        best = materialise(_search(rest, blocks, width, k).union(best).withColumn("rank", rank).where(F.col("rank") <= k))
+        start, stop = stop, 3 * stop
+    return best.select("query_id", "rank", "vec_id", "score")

@@ -137,8 +137,15 @@ def test_mix(documents, rows):
     sizes = Counter()
     for _, text, _, source, *_ in rows:
         sizes[source] += len(WORD.findall(text or ""))
-    targets = source_targets(dict(sizes), (3, 1, 2), 1.5, 2.0)
-    assert abs(sum(targets.values()) - 1.5 * sum(sizes.values())) < 1e-6
+    # One common rate per unit of weight, found by halving, fills all sources that do not stop at twice their size.
+    weight = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), (3, 1, 2), strict=True))
+    low, high = 0.0, 2.0 * sum(sizes.values())
+    for _ in range(200):
+        rate = (low + high) / 2
+        enough = sum(min(2 * n, rate * weight[s]) for s, n in sizes.items()) >= 1.5 * sum(sizes.values())
+        low, high = (low, rate) if enough else (rate, high)
+    targets = {s: min(2 * n, high * weight[s]) for s, n in sizes.items()}
+    assert source_targets(dict(sizes), (3, 1, 2), 1.5, 2.0) == pytest.approx(targets)
     taken = Counter()
     for r in got.values():
         taken[r.source] += r.size * len(r.shards)

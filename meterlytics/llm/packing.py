@@ -23,6 +23,8 @@ from meterlytics.llm.steps import materialise
 from meterlytics.llm.tokens import encoder
 
 GROUP_PIECES = 50_000
+#: Text that a task tokenises at once: its arrays take some 35 times as much memory, next to the tokenizer's own.
+ENCODED_BYTES = 2 << 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -30,7 +32,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def _pieces(spec: str, spaced: bool, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own in slices(batch.column(1)):
+            for own in slices(batch.column(1), ENCODED_BYTES):
                 ids, offsets = encoder(spec, spaced).encode(batch.column(1)[own])
                 rows = []
                 for doc, a, b in zip(batch.column(0)[own].to_pylist(), offsets[:-1], offsets[1:], strict=True):

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from meterlytics.llm import tokens
 from meterlytics.llm.divergence import quality_rules
 from meterlytics.llm.language_model import BACKOFF, backoff_scores
 from meterlytics.llm.mixing import mix_sources, mixed_documents, source_targets, split_quotas
@@ -125,6 +128,32 @@ def test_tokens_survive_files_and_packing(spark, documents, rows, tmp_path, name
         assert len(parts) == -(-len(ids[doc]) // 128) and all(n == 128 for p, _, n in parts if p)
 
 
+@pytest.mark.parametrize("name,spaced", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_new_words_are_encoded_together_and_once(monkeypatch, name, spaced):
+    words = ["".join(w) for w in itertools.product("aeikmnorst", repeat=3)]
+    odd = ["don't", "x,y", ",,", "ΟΔΟΣ", "한국어", "e\u0301te\u0301", "日本語", "w12", "q" * 23, "q" * 24, "zqxjv" * 60, "ﬁn", "İ", "\u0301a"]
+    text, other = " ".join(words), "  ".join(odd + words[::7]) + " \n"
+    monkeypatch.setattr(tokens, "KNOWN_PARTS", 2000)
+    encoder = tokens.Encoder(tokenizer_spec(name), spaced)
+    given, direct = [], encoder._direct
+    monkeypatch.setattr(encoder, "_direct", lambda texts: given.extend(texts) or direct(texts))
+    reference = Tokenizer.from_str(tokenizer_spec(name))
+
+    def same(*texts):
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        got = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        return got == [reference.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+    assert same(text, None, text) and len(given) <= 3
+    given.clear()
+    assert same(text) and not given
+    assert same(other, "", text, "a\u00a0b " + other)
+    # With room for fewer words than a text has, the oldest are encoded again.
+    monkeypatch.setattr(tokens, "KNOWN_PARTS", 300)
+    encoder.__init__(tokenizer_spec(name), spaced)
+    assert same(text, other) and same(other, text) and same(*words[:500], *odd)
+
+
 def test_best_fit_meets_its_bound():
     sizes = np.array(sorted([60] * 10 + [40] * 10 + [100] * 3, reverse=True))
     assert best_fit(sizes, 100)[0].max() + 1 == fewest_sequences(sizes, 100) == 13

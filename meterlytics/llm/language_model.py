@@ -30,13 +30,24 @@ def _pairs(ids: np.ndarray, end_id: int) -> np.ndarray:
     return (framed[:-1] << ID_BITS) | framed[1:]
 
 
-def _counted(spec: str, spaced: bool, end_id: int, by_document: bool):
-    """Distinct pairs and their counts, per document or per slice of documents."""
+def _encoded(spec: str, spaced: bool):
+    """Every text's ids, as the bytes of 32-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own in slices(batch.column(1)):
                 ids, offsets = encoder(spec, spaced).encode(batch.column(1)[own])
-                pairs = [_pairs(ids[a:b], end_id) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                bounds = pa.py_buffer((offsets * 4).astype(np.int32))
+                ids = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(ids.astype("<u4"))])
+                yield pa.record_batch([batch.column(0)[own], ids], ["doc_id", "ids"])
+    return run
+
+
+def _counted(end_id: int, by_document: bool):
+    """Distinct pairs and their counts, per document or per slice of documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in slices(batch.column(1)):
+                pairs = [_pairs(np.frombuffer(ids, "<u4"), end_id) for ids in batch.column(1)[own].to_pylist()]
                 found = [np.unique(p, return_counts=True) for p in (pairs if by_document else [np.concatenate(pairs)])]
                 names = batch.column(0)[own] if by_document else pa.nulls(1, pa.int64())
                 yield pa.record_batch([names, pa.array([p for p, _ in found], pa.list_(pa.int64())),
@@ -55,10 +66,11 @@ def backoff_scores(documents: DataFrame, spec: str, spaced: bool, end_id: int, m
     """
     texts = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Both passes over the pairs read the stored ids, as encoding costs more than all else.
+    encoded = materialise(texts.mapInArrow(_encoded(spec, spaced), "doc_id long, ids binary"))
 
     def pairs(by_document: bool) -> DataFrame:
-        found = texts.mapInArrow(_counted(spec, spaced, end_id, by_document),
-                                 "doc_id long, pairs array<long>, counts array<long>")
+        found = encoded.mapInArrow(_counted(end_id, by_document), "doc_id long, pairs array<long>, counts array<long>")
         return (found.select("doc_id", F.explode(F.arrays_zip("pairs", "counts")).alias("one"))
                 .select("doc_id", F.col("one.pairs").alias("pair"), F.col("one.counts").alias("n")))
 

@@ -230,6 +230,12 @@ def test_backoff_scores(documents, rows):
     assert backoff_scores(documents.limit(0), spec, False, 2).count() == 0
 
 
+def test_backoff_scores_encode_texts_once(documents):
+    scores = backoff_scores(documents, tokenizer_spec("word_bpe_49k.json"), False, 2)
+    # The texts are no longer part of the plan that counts each document's own pairs.
+    assert "text#" not in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_near_duplicates_in_crowded_buckets(spark):
     # Made-up texts on one template, most of them too different from each other; every fifth has one near copy.
     rng = random.Random(5)
